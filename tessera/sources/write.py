@@ -166,46 +166,57 @@ def _plan_arrays(cube: Cube, chunks: dict | None, limit: float,
 
 # -- the chunk job ------------------------------------------------------------------------
 
+def write_chunk_arrays(fs, table: pa.Table, index: tuple[int, ...],
+                       chunk_shape: tuple[int, ...], specs: list[dict],
+                       merge_below: tuple[int, int] | None = None) -> int:
+    """Write one chunk of each array in ``specs`` from the cells in ``table`` (columns
+    ``_o``, the flat offset inside the chunk, and one column per array). Missing cells take
+    the fill value; an array with no value in the chunk gets no file unless an existing
+    chunk is merged. Returns the number of files written."""
+    n_cells = int(math.prod(chunk_shape)) if chunk_shape else 1
+    offsets = table.column("_o").to_numpy()
+    written = 0
+    for spec in specs:
+        meta = spec["meta"]
+        dtype = spec["dtype"]
+        path = storage.join(spec["dir"], zf.chunk_key(meta, index))
+        base = None
+        if merge_below is not None:
+            old = storage.read_bytes(fs, path)
+            if old is not None:
+                base = zf.decode_chunk(old, meta).copy()
+                axis_i, limit = merge_below
+                start = index[axis_i] * chunk_shape[axis_i]
+                keep = np.arange(chunk_shape[axis_i]) + start < limit
+                sl = [slice(None)] * len(chunk_shape)
+                sl[axis_i] = ~keep
+                base[tuple(sl)] = spec["fill"]
+                base = base.ravel()
+        column = table.column(spec["name"])
+        valid = column.is_valid().to_numpy(zero_copy_only=False)
+        if base is None:
+            if not valid.any():
+                continue
+            np_dtype = object if dtype == "str" else np.dtype(dtype)
+            base = np.full(n_cells, spec["fill"], dtype=np_dtype)
+        if dtype == "str":
+            values = np.array(column.to_pylist(), dtype=object)
+        else:
+            values = column.fill_null(spec["fill"]).to_numpy(zero_copy_only=False)
+        base[offsets[valid]] = values[valid]
+        storage.write_bytes(fs, path, zf.encode_chunk(base.reshape(chunk_shape), dtype))
+        written += 1
+    return written
+
+
 def _chunk_writer(target: str, specs: list[dict], dims: tuple[str, ...],
                   chunk_shape: tuple[int, ...], merge_below: tuple[int, int] | None):
     """Function run per chunk group: builds each array's full chunk and writes it."""
-    n_cells = int(math.prod(chunk_shape)) if chunk_shape else 1
 
     def write_group(table: pa.Table) -> pa.Table:
         fs, _ = storage.resolve(target)
         index = tuple(int(table.column(f"_c_{d}")[0].as_py()) for d in dims)
-        offsets = table.column("_o").to_numpy()
-        written = 0
-        for spec in specs:
-            meta = spec["meta"]
-            dtype = spec["dtype"]
-            path = storage.join(spec["dir"], zf.chunk_key(meta, index))
-            base = None
-            if merge_below is not None:
-                old = storage.read_bytes(fs, path)
-                if old is not None:
-                    base = zf.decode_chunk(old, meta).copy()
-                    axis_i, limit = merge_below
-                    start = index[axis_i] * chunk_shape[axis_i]
-                    keep = np.arange(chunk_shape[axis_i]) + start < limit
-                    sl = [slice(None)] * len(chunk_shape)
-                    sl[axis_i] = ~keep
-                    base[tuple(sl)] = spec["fill"]
-                    base = base.ravel()
-            column = table.column(spec["name"])
-            valid = column.is_valid().to_numpy(zero_copy_only=False)
-            if base is None:
-                if not valid.any():
-                    continue
-                np_dtype = object if dtype == "str" else np.dtype(dtype)
-                base = np.full(n_cells, spec["fill"], dtype=np_dtype)
-            if dtype == "str":
-                values = np.array(column.to_pylist(), dtype=object)
-            else:
-                values = column.fill_null(spec["fill"]).to_numpy(zero_copy_only=False)
-            base[offsets[valid]] = values[valid]
-            storage.write_bytes(fs, path, zf.encode_chunk(base.reshape(chunk_shape), dtype))
-            written += 1
+        written = write_chunk_arrays(fs, table, index, chunk_shape, specs, merge_below)
         return pa.table({"chunks": pa.array([written], pa.int64()),
                          "cells": pa.array([table.num_rows], pa.int64())})
 
