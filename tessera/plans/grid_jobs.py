@@ -364,11 +364,10 @@ def extract_grid_at_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("_l_lon").alias("grid_lon"), *ds.GRID_VARS)
 
 
-def grid_request_answers(spark: SparkSession, tables_dir: str, requests: DataFrame
-                         ) -> tuple[DataFrame, DataFrame]:
-    """Answer point requests: last time at or before, nearest lat and lon. Returns the
-    answered rows and the unanswered requests with the reason."""
-    cube = _grid(spark, tables_dir)
+def answer_grid_requests(cube: Cube, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Answer point requests against a grid cube: last time at or before ``at``, nearest
+    lat and lon, one cell per request. Returns the answered rows and the unanswered
+    requests with the reason."""
     usable = requests.filter(F.col("at").isNotNull() & F.col("lat").isNotNull()
                              & F.col("lon").isNotNull())
     points = _nearest_points(cube, usable.select("request_id", "lat", "lon"), "request_id",
@@ -392,7 +391,7 @@ def grid_request_answers(spark: SparkSession, tables_dir: str, requests: DataFra
 
 def grid_values_at_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Point requests answered from the grid store, pointwise."""
-    answers, _ = grid_request_answers(spark, tables_dir,
+    answers, _ = answer_grid_requests(_grid(spark, tables_dir),
                                       ds.read_table(spark, tables_dir, "point_requests"))
     return answers
 
