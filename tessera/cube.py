@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import dtypes
+from tessera.workspace import checkpoint_root
 
 # An axis with at most this many labels is broadcast when joined to cells; its size is
 # always known exactly from the descriptor.
@@ -166,6 +167,7 @@ def number_axis(labels: DataFrame, dim: str, descending: bool = False) -> DataFr
     """
     order = F.col(dim).desc() if descending else F.col(dim).asc()
     distinct = labels.select(dim).filter(F.col(dim).isNotNull()).distinct()
+    checkpoint_root(labels.sparkSession)
     ranked = distinct.orderBy(order).checkpoint(eager=True)
     ranked = ranked.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id())

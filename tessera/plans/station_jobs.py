@@ -22,7 +22,7 @@ from tessera.plans import stores
 from tessera.plans.stores import STATION_COLUMNS, STATION_SCHEMA, expect_refusal
 from tessera.sources.read import read_cube
 from tessera.sources.write import write_cube
-from tessera.workspace import run_dir
+from tessera.workspace import checkpoint_root, run_dir
 
 VARS = list(ds.STATION_VARS)
 SCALAR_STATION = ["time", "level", "station", *VARS]
@@ -276,6 +276,7 @@ def correct_station_store(spark: SparkSession, path: str, corrections: DataFrame
     long_old = old.select(*pcols, F.explode(F.array(*[
         F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("old_value"))
         for v in VARS])).alias("_o")).select(*pcols, "_o.*")
+    checkpoint_root(spark)
     before = winners.join(long_old, pcols + ["variable"], "left").checkpoint()
     corrected = apply_corrections(cube, winners.filter(F.col("variable").isin(VARS)))
     touched = [r["variable"] for r in winners.select("variable").distinct().collect()]

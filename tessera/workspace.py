@@ -1,7 +1,9 @@
 """Where jobs keep the stores they build.
 
 The folder comes from the session's ``spark.checkpoint.dir``, a location shared by the
-whole cluster; jobs never fall back to a machine-local temporary folder. Each run gets
+whole cluster; on a cluster jobs never fall back to a machine-local temporary folder.
+Only a session whose master is ``local`` (one machine, so every executor sees the same
+disk) gets a fresh temporary folder when the setting is unset. Each run gets
 its own sub-folder, and datasets built from one table set are kept under a key of that
 set so later jobs in the same workspace can load them instead of rebuilding.
 """
@@ -10,17 +12,23 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder, also made the checkpoint folder of ``DataFrame.checkpoint``."""
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="tessera-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
