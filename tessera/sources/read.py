@@ -174,7 +174,7 @@ def _block_reader(node: str, dims: tuple[str, ...], shape: tuple[int, ...],
     return run
 
 
-def _decode_column(name: str, meta: dict) -> tuple:
+def decode_column(name: str, meta: dict) -> tuple:
     """Decoded Column and element type of a stored array."""
     attrs = meta.get("attributes", {})
     stored = zf.stored_dtype(meta)
@@ -242,6 +242,70 @@ def scan_arrays(spark: SparkSession, node: str, dims: tuple[str, ...],
     return ids.mapInArrow(reader, schema)
 
 
+def scan_stores(spark: SparkSession, parts: list[tuple[str, str, dict[str, dict]]],
+                dims: tuple[str, ...], key_col: str, *, emit_all: bool = False) -> DataFrame:
+    """Cells of several stores in one scan: ``parts`` are ``(key, node, metas)`` whose
+    arrays share ``dims``. Rows carry ``key_col``, the ``_p_<dim>`` columns and the raw
+    stored values; an array absent from a store is NULL there.
+
+    Every read block of every store is one id of a single range, so the blocks of all
+    stores spread over the same tasks and the plan does not grow with the number of
+    stores.
+    """
+    names: dict[str, str] = {}
+    layouts = []
+    offset = 0
+    for key, node, metas in parts:
+        specs = [{"name": n, "dtype": zf.stored_dtype(m), "fill": zf.fill_value(m),
+                  "chunks": zf.chunk_shape(m), "meta": m} for n, m in metas.items()]
+        for s in specs:
+            names.setdefault(s["name"], s["dtype"])
+        shape = tuple(int(s) for s in next(iter(metas.values()))["shape"])
+        block = tuple(max(1, min(min(s["chunks"][i] for s in specs), max(shape[i], 1)))
+                      for i in range(len(dims)))
+        total = 0 if any(s == 0 for s in shape) else math.prod(
+            max(1, math.ceil(s / b)) for s, b in zip(shape, block))
+        layouts.append((key, node, specs, shape, block, offset))
+        offset += total
+
+    def spark_of(dtype: str) -> T.DataType:
+        unsigned = {"uint8": T.ShortType(), "uint16": T.IntegerType(), "uint32": T.LongType()}
+        return unsigned.get(dtype) or dtypes.spark_type(dtype)
+
+    schema = T.StructType([T.StructField(key_col, T.StringType())]
+                          + [T.StructField(pos_col(d), T.LongType()) for d in dims]
+                          + [T.StructField(n, spark_of(t)) for n, t in names.items()])
+    if offset == 0:
+        return spark.createDataFrame([], schema)
+    parallelism = max(1, spark.sparkContext.defaultParallelism * 2)
+    ids = spark.range(0, offset, 1, numPartitions=max(1, min(offset, parallelism)))
+    starts = np.array([layout[5] for layout in layouts], dtype=np.int64)
+    name_types = dict(names)
+
+    def run(batches):
+        for batch in batches:
+            block_ids = batch.column(0).to_numpy()
+            owner = np.searchsorted(starts, block_ids, side="right") - 1
+            for p in np.unique(owner):
+                key, node, specs, shape, block, start = layouts[int(p)]
+                local = pa.RecordBatch.from_pydict(
+                    {"id": pa.array(block_ids[owner == p] - start, pa.int64())})
+                reader = _block_reader(node, dims, shape, block, specs, emit_all)
+                present = {s["name"] for s in specs}
+                for rb in reader([local]):
+                    n = rb.num_rows
+                    cols = {key_col: pa.array([key] * n, pa.string())}
+                    for d in dims:
+                        cols[pos_col(d)] = rb.column(pos_col(d))
+                    for name, dtype in name_types.items():
+                        cols[name] = (rb.column(name) if name in present
+                                      else pa.nulls(n, _arrow_type(dtype)))
+                    yield pa.RecordBatch.from_pydict(cols)
+
+    ship(spark)
+    return ids.mapInArrow(run, schema)
+
+
 def _allowed_blocks(selections, block_of: dict[str, int]) -> dict[str, list[int]]:
     allowed = {}
     for sel in selections:
@@ -299,7 +363,7 @@ def read_cube(spark: SparkSession, path: str, *, group: str | None = None,
         coords_along = [n for n in coord_names if n in arrays and zf.dims_of(arrays[n]) == (dim,)]
         if dim in arrays and zf.dims_of(arrays[dim]) == (dim,):
             raw = scan_arrays(spark, node, (dim,), {dim: arrays[dim]}, emit_all=True)
-            col, dtype = _decode_column(dim, arrays[dim])
+            col, dtype = decode_column(dim, arrays[dim])
             frame = raw.select(F.col(pos_col(dim)).alias("_pos"), col)
             attrs = _visible_attrs(arrays[dim])
             chunk_len = zf.chunk_shape(arrays[dim])[0]
@@ -310,7 +374,7 @@ def read_cube(spark: SparkSession, path: str, *, group: str | None = None,
         coords = []
         for cname in sorted(coords_along):
             craw = scan_arrays(spark, node, (dim,), {cname: arrays[cname]}, emit_all=True)
-            ccol, cdtype = _decode_column(cname, arrays[cname])
+            ccol, cdtype = decode_column(cname, arrays[cname])
             frame = frame.join(craw.select(F.col(pos_col(dim)).alias("_pos"), ccol), "_pos",
                                "left")
             coords.append(Variable(cname, (dim,), cdtype, _visible_attrs(arrays[cname])))
@@ -350,7 +414,7 @@ def read_cube(spark: SparkSession, path: str, *, group: str | None = None,
         raw = scan_arrays(spark, node, key, metas, block=block, allowed=allowed)
         cols = [F.col(pos_col(d)) for d in key]
         for name, meta in metas.items():
-            col, dtype = _decode_column(name, meta)
+            col, dtype = decode_column(name, meta)
             cols.append(col)
             var_map[name] = Variable(name, key, dtype, _visible_attrs(meta),
                                      chunks=zf.chunk_shape(meta))
