@@ -94,13 +94,13 @@ def _missing(values: np.ndarray, dtype: str, fill) -> np.ndarray:
     return values == fill
 
 
-def _block_reader(node: str, dims: tuple[str, ...], shape: tuple[int, ...],
+def _block_reader(fs, node: str, dims: tuple[str, ...], shape: tuple[int, ...],
                   block: tuple[int, ...], specs: list[dict], emit_all: bool):
-    """mapInArrow function: block ids in, cell rows out."""
+    """mapInArrow function: block ids in, cell rows out. ``fs`` is the store's file
+    system, pickled to the executors with the function."""
     n_blocks = [max(1, math.ceil(s / b)) for s, b in zip(shape, block)]
 
     def run(batches):
-        fs, _ = storage.resolve(node)
         cache: dict[str, OrderedDict] = {s["name"]: OrderedDict() for s in specs}
 
         def chunk(spec, index):
@@ -197,7 +197,7 @@ def _visible_attrs(meta: dict) -> dict:
     return attrs
 
 
-def scan_arrays(spark: SparkSession, node: str, dims: tuple[str, ...],
+def scan_arrays(spark: SparkSession, fs, node: str, dims: tuple[str, ...],
                 metas: dict[str, dict], *, block: tuple[int, ...] | None = None,
                 allowed: dict[str, list[int]] | None = None,
                 emit_all: bool = False) -> DataFrame:
@@ -238,11 +238,11 @@ def scan_arrays(spark: SparkSession, node: str, dims: tuple[str, ...],
             ids = ids.repartitionByRange(max(1, min(selected, parallelism)), "id") \
                 .sortWithinPartitions("id")
     ship(spark)
-    reader = _block_reader(node, dims, shape, block, specs, emit_all)
+    reader = _block_reader(fs, node, dims, shape, block, specs, emit_all)
     return ids.mapInArrow(reader, schema)
 
 
-def scan_stores(spark: SparkSession, parts: list[tuple[str, str, dict[str, dict]]],
+def scan_stores(spark: SparkSession, fs, parts: list[tuple[str, str, dict[str, dict]]],
                 dims: tuple[str, ...], key_col: str, *, emit_all: bool = False) -> DataFrame:
     """Cells of several stores in one scan: ``parts`` are ``(key, node, metas)`` whose
     arrays share ``dims``. Rows carry ``key_col``, the ``_p_<dim>`` columns and the raw
@@ -290,7 +290,7 @@ def scan_stores(spark: SparkSession, parts: list[tuple[str, str, dict[str, dict]
                 key, node, specs, shape, block, start = layouts[int(p)]
                 local = pa.RecordBatch.from_pydict(
                     {"id": pa.array(block_ids[owner == p] - start, pa.int64())})
-                reader = _block_reader(node, dims, shape, block, specs, emit_all)
+                reader = _block_reader(fs, node, dims, shape, block, specs, emit_all)
                 present = {s["name"] for s in specs}
                 for rb in reader([local]):
                     n = rb.num_rows
@@ -362,7 +362,7 @@ def read_cube(spark: SparkSession, path: str, *, group: str | None = None,
     for dim in used_dims:
         coords_along = [n for n in coord_names if n in arrays and zf.dims_of(arrays[n]) == (dim,)]
         if dim in arrays and zf.dims_of(arrays[dim]) == (dim,):
-            raw = scan_arrays(spark, node, (dim,), {dim: arrays[dim]}, emit_all=True)
+            raw = scan_arrays(spark, fs, node, (dim,), {dim: arrays[dim]}, emit_all=True)
             col, dtype = decode_column(dim, arrays[dim])
             frame = raw.select(F.col(pos_col(dim)).alias("_pos"), col)
             attrs = _visible_attrs(arrays[dim])
@@ -373,7 +373,7 @@ def read_cube(spark: SparkSession, path: str, *, group: str | None = None,
             dtype, attrs, chunk_len = "int64", {}, None
         coords = []
         for cname in sorted(coords_along):
-            craw = scan_arrays(spark, node, (dim,), {cname: arrays[cname]}, emit_all=True)
+            craw = scan_arrays(spark, fs, node, (dim,), {cname: arrays[cname]}, emit_all=True)
             ccol, cdtype = decode_column(cname, arrays[cname])
             frame = frame.join(craw.select(F.col(pos_col(dim)).alias("_pos"), ccol), "_pos",
                                "left")
@@ -411,7 +411,7 @@ def read_cube(spark: SparkSession, path: str, *, group: str | None = None,
         block_len = {d: (block[i] if block else min(zf.chunk_shape(m)[i] for m in metas.values()))
                      for i, d in enumerate(key)}
         allowed = _allowed_blocks([s for s in selections if s.dim in key], block_len)
-        raw = scan_arrays(spark, node, key, metas, block=block, allowed=allowed)
+        raw = scan_arrays(spark, fs, node, key, metas, block=block, allowed=allowed)
         cols = [F.col(pos_col(d)) for d in key]
         for name, meta in metas.items():
             col, dtype = decode_column(name, meta)

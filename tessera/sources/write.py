@@ -209,12 +209,12 @@ def write_chunk_arrays(fs, table: pa.Table, index: tuple[int, ...],
     return written
 
 
-def _chunk_writer(target: str, specs: list[dict], dims: tuple[str, ...],
+def _chunk_writer(fs, specs: list[dict], dims: tuple[str, ...],
                   chunk_shape: tuple[int, ...], merge_below: tuple[int, int] | None):
-    """Function run per chunk group: builds each array's full chunk and writes it."""
+    """Function run per chunk group: builds each array's full chunk and writes it. ``fs``
+    is the store's file system, pickled to the executors with the function."""
 
     def write_group(table: pa.Table) -> pa.Table:
-        fs, _ = storage.resolve(target)
         index = tuple(int(table.column(f"_c_{d}")[0].as_py()) for d in dims)
         written = write_chunk_arrays(fs, table, index, chunk_shape, specs, merge_below)
         return pa.table({"chunks": pa.array([written], pa.int64()),
@@ -223,7 +223,7 @@ def _chunk_writer(target: str, specs: list[dict], dims: tuple[str, ...],
     return write_group
 
 
-def _run_chunk_job(arrays: list[_Array], dirs: dict[str, str], target: str,
+def _run_chunk_job(arrays: list[_Array], dirs: dict[str, str], fs,
                    shift: dict[str, int] | None = None,
                    merge_below: tuple[str, int] | None = None) -> dict:
     """One shuffle per group of arrays sharing dimensions and chunk shape."""
@@ -252,7 +252,7 @@ def _run_chunk_job(arrays: list[_Array], dirs: dict[str, str], target: str,
         merge = None
         if merge_below is not None and merge_below[0] in dims:
             merge = (dims.index(merge_below[0]), merge_below[1])
-        func = _chunk_writer(target, specs, dims, chunk_shape, merge)
+        func = _chunk_writer(fs, specs, dims, chunk_shape, merge)
         keys = [f"_c_{d}" for d in dims]
         if keys:
             done = frame.groupBy(*keys).applyInArrow(func, "chunks long, cells long")
@@ -311,7 +311,7 @@ def _write_new(cube, fs, root, node, group, consolidated, chunks, limit) -> dict
     arrays = _plan_arrays(cube, chunks, limit)
     stage = _staging(fs, node, "staging")
     dirs = {a.name: storage.join(stage, a.name) for a in arrays}
-    totals = _run_chunk_job(arrays, dirs, stage)
+    totals = _run_chunk_job(arrays, dirs, fs)
     for arr in arrays:
         if arr.frame is None:
             _write_scalar(fs, arr, dirs[arr.name])
@@ -393,7 +393,7 @@ def _write_upsert(cube, fs, node, consolidated, chunks, limit) -> dict:
               if a.name in cube.variables or a.name not in stored]
     stage = _staging(fs, node, "staging")
     dirs = {a.name: storage.join(stage, a.name) for a in arrays}
-    totals = _run_chunk_job(arrays, dirs, stage)
+    totals = _run_chunk_job(arrays, dirs, fs)
     for arr in arrays:
         if arr.frame is None:
             _write_scalar(fs, arr, dirs[arr.name])
@@ -448,7 +448,7 @@ def _write_append(cube, fs, node, append_dim) -> dict:
         arr.attrs = meta.get("attributes", {})
         arrays.append(arr)
     dirs = {a.name: storage.join(node, a.name) for a in arrays}
-    totals = _run_chunk_job(arrays, dirs, node, shift={append_dim: old},
+    totals = _run_chunk_job(arrays, dirs, fs, shift={append_dim: old},
                             merge_below=(append_dim, old))
     metas = dict(stored)
     for arr in arrays:
@@ -488,7 +488,7 @@ def _write_modify(cube, fs, node) -> dict:
         arrays.append(arr)
     stage = _staging(fs, node, "staging")
     dirs = {a.name: storage.join(stage, a.name) for a in arrays}
-    totals = _run_chunk_job(arrays, dirs, stage)
+    totals = _run_chunk_job(arrays, dirs, fs)
     for arr in arrays:  # metadata documents are carried over byte for byte
         doc = storage.read_bytes(fs, storage.join(node, arr.name, zf.ZARR_JSON))
         storage.write_bytes(fs, storage.join(dirs[arr.name], zf.ZARR_JSON), doc)

@@ -127,3 +127,9 @@ def test_unknown_mode(spark, store):
     with pytest.raises(ValueError, match="'x'"):
         write_cube(_cube(spark, range(3)), store, mode="x")
     assert _snapshot(store) == before
+
+
+def test_store_addressed_by_uri_round_trips(spark, scratch):
+    uri = "file://" + os.path.join(scratch, "u.zarr")
+    write_cube(_cube(spark, range(3)), uri, chunks={"t": 2, "x": -1})
+    assert _values(spark, uri, "a") == [(t, x, float(t * 10 + x)) for t in range(3) for x in range(2)]
