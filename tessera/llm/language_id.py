@@ -90,17 +90,19 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, fit_rows: int = 2000) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows where either is null or has no letter are skipped.
 
-    Each language is fitted on about ``fit_rows`` of its texts, chosen by a hash of the
-    text, and on all of them if there are fewer. Without a labelled row nothing is learned.
+    Each language is fitted on about ``fit_rows`` of its different texts, chosen by a hash of
+    the text, and on all of them if there are fewer. Without a labelled row nothing is learned.
     """
     ship(labelled.sparkSession)
     rows = labelled.select("lang", "text").where("lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = {r["lang"]: max(r["n"], 1) for r in rows.groupBy("lang").agg(
+        F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     wanted = F.lit(0)
     for lang, n in counts.items():
         wanted = F.when(F.col("lang") == lang, int(min(1.0, fit_rows / n) * 1_000_000)).otherwise(wanted)
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < wanted)
-    data = kept(chosen.mapInArrow(_features, "lang string, x array<double>").where("x is not null")
+    once = chosen.groupBy("lang", F.xxhash64("text").alias("h")).agg(F.first("text").alias("text"))
+    data = kept(once.mapInArrow(_features, "lang string, x array<double>").where("x is not null")
                 .select("lang", array_to_vector("x").alias("features")), "language-examples")
     model = LanguageModel()
     for lang in sorted(r["lang"] for r in data.select("lang").distinct().collect()):
@@ -135,10 +137,10 @@ def predict_languages(docs: DataFrame, model: LanguageModel,
     letter get ``und`` and 0. Columns of ``docs`` with these two names are replaced.
     """
     ship(docs.sparkSession)
-    kept = docs.drop("lang_pred", "score")
-    names = kept.columns if columns is None else columns
+    rest = docs.drop("lang_pred", "score")
+    names = rest.columns if columns is None else columns
     schema = "lang_pred string, score double, " + ", ".join(
-        f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.select(names).schema)
+        f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in rest.select(names).schema)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,7 +150,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel,
                  pa.array([f[1] for f in found], pa.float64()), *(batch.column(c) for c in names)],
                 ["lang_pred", "score", *names])
 
-    return kept.mapInArrow(predict, schema)
+    return rest.mapInArrow(predict, schema)
 
 
 def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,15 +72,17 @@ def vote(text: str | None) -> list[int]:
     ]
 
 
-def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, passes: int = 200
-                        ) -> tuple[np.ndarray, np.ndarray]:
+def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, passes: int = 200,
+                        false_alarms: float = 0.0005) -> tuple[np.ndarray, np.ndarray]:
     """How often each labeller casts each vote on bad and on good texts, and the chance of
     good for each pattern.
 
     Labellers are taken as independent given the truth. Silence counts as a vote: a labeller
     that speaks up against bad texts only tells something by its silence too. The estimate
     starts from the belief that one vote of bad outweighs any number of votes for good, as
-    most kinds of junk alarm one labeller alone. The first result is indexed by labeller,
+    most kinds of junk alarm one labeller alone. No labeller is taken to call more than
+    ``false_alarms`` of the good texts bad; without that bound a rare kind of junk, which only
+    one or two labellers see, would count as their error. The first result is indexed by labeller,
     class (bad, good) and vote (bad, silent, good).
     """
     good = np.where((patterns == -1).any(1), 0.1, 0.9)
@@ -89,7 +91,9 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, passes: int =
     for _ in range(passes):
         for c, weight in enumerate((counts * (1 - good), counts * good)):
             table[:, c] = np.einsum("p,plv->lv", weight, votes) + 0.5
-        share = np.log(table / table.sum(2, keepdims=True))
+        share = table / table.sum(2, keepdims=True)
+        share[:, 1, 0] = np.minimum(share[:, 1, 0], false_alarms)
+        share = np.log(share)
         z = (np.log((counts @ good + 1) / (counts @ (1 - good) + 1))
              + np.einsum("plv,lv->p", votes, share[:, 1] - share[:, 0]))
         new = 1 / (1 + np.exp(-np.clip(z, -500, 500)))
@@ -117,7 +121,7 @@ def score_quality(docs: DataFrame, fit_rows: int = 4000, threshold: float = 0.5,
     those named by ``columns``.
 
     Vote patterns are counted over all texts. The scorer is fitted on about ``fit_rows``
-    texts chosen by a hash, each weighted by its posterior, and applied to all whole texts.
+    different texts chosen by a hash, each weighted by its posterior, and applied to all whole texts.
     A null or blank text has quality 0 and is not kept. If the labellers see one class
     only, nothing can be learned and every other text is kept with quality 1. Columns of
     ``docs`` named ``quality`` or ``keep`` are replaced.
@@ -158,7 +162,7 @@ def score_quality(docs: DataFrame, fit_rows: int = 4000, threshold: float = 0.5,
 
         u = F.pmod(F.xxhash64("text"), F.lit(1 << 24)) / float(1 << 24)
         data = kept(texts.select("text", u.alias("u")).where(F.col("u") < max(share.values()))
-                .mapInArrow(taught, "p double, x array<double>")
+                .groupBy("u").agg(F.first("text").alias("text")).mapInArrow(taught, "p double, x array<double>")
                 .select(array_to_vector("x").alias("features"), "p",
                         F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("label"))
                 .withColumn("w", F.when(F.col("label") == 1, F.col("p")).otherwise(1 - F.col("p")))
@@ -167,10 +171,10 @@ def score_quality(docs: DataFrame, fit_rows: int = 4000, threshold: float = 0.5,
             fitted = LogisticRegression(maxIter=25, regParam=1e-5, weightCol="w").fit(data)
             weights, bias = fitted.coefficients.toArray(), fitted.intercept
 
-    kept = docs.drop("quality", "keep")
-    names = kept.columns if columns is None else columns
+    rest = docs.drop("quality", "keep")
+    names = rest.columns if columns is None else columns
     schema = "quality double, keep boolean, " + ", ".join(
-        f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.select(names).schema)
+        f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in rest.select(names).schema)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +185,7 @@ def score_quality(docs: DataFrame, fit_rows: int = 4000, threshold: float = 0.5,
             yield pa.record_batch([pa.array(q), pa.array(q >= threshold), *(batch.column(c) for c in names)],
                                   ["quality", "keep", *names])
 
-    return kept.mapInArrow(score, schema)
+    return rest.mapInArrow(score, schema)
 
 
 def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
