@@ -1,12 +1,14 @@
 """SentencePiece encoding as a shortest path through a weighted transducer.
 
-The transducer is compiled once from a model: the normaliser (a blank before the text, and
-blanks written as their own symbol), one path per piece with its cost at the end, and a
-costly path through byte pieces for characters that no piece holds. Composing it with a
-text gives a lattice whose arcs are the pieces found at each character. The encoding is the
-path of least total cost: in the tropical semiring, costs add along a path and the least
-one wins. A lattice falls apart where no piece can reach across, so all such words of
-thousands of texts are solved at once, each distinct word a single time.
+The transducer is compiled once from a byte-pair model: the normaliser (a blank before the
+text, and blanks written as their own symbol), one path per piece, and a path through byte
+pieces for characters that no piece holds. Composing it with a text gives a lattice whose
+arcs are the pieces found at each character. Weights come from the model's merge order:
+following one piece by another costs nothing if merging leaves the two side by side, and
+infinitely much if it would join across them. In the tropical semiring, where costs add along a
+path and the least one wins, the path that is left is the model's own encoding. A lattice falls
+apart where no piece can reach across, so all such words of thousands of texts are solved at
+once, each distinct word a single time.
 """
 
 from __future__ import annotations
@@ -36,8 +38,23 @@ def _spread(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
     return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
 
 
+def _last_merge(piece: str, ranks: dict[str, float]) -> tuple[str, str] | None:
+    """The two parts whose merging completes ``piece``; None if merging never gets there."""
+    parts = list(piece)
+    while len(parts) > 2:
+        rank, at = min((ranks.get(a + b, np.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
+        if rank == np.inf:
+            return None
+        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+    return parts[0], parts[1]
+
+
 class PieceTransducer:
-    """Compiled form of a model with an identity normaliser and byte fallback."""
+    """Compiled form of a byte-pair model with an identity normaliser and byte fallback.
+
+    Ids equal those of the ``sentencepiece`` library, with one exception: a text that itself
+    holds the blank symbol has it written as bytes, so that decoding restores it.
+    """
 
     def __init__(self, model: bytes) -> None:
         import sentencepiece
@@ -62,28 +79,45 @@ class PieceTransducer:
         self.sizes = np.array([len(data.get(i, b"")) for i in ids])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.bytes = np.frombuffer(b"".join(data.get(i, b"") for i in ids), np.uint8)
-        self._compile(pieces, {i: -source.get_score(i) for i in pieces})
+        self._compile(pieces, {p: -source.get_score(i) for i, p in pieces.items()})
 
-    def _compile(self, pieces: dict[int, str], costs: dict[int, float]) -> None:
+    def _compile(self, pieces: dict[int, str], ranks: dict[str, float]) -> None:
         letters = sorted({c for p in pieces.values() for c in p})
+        number = {c: i + 1 for i, c in enumerate(letters)}
         self.symbol = np.zeros(0x110000, np.int32)
         self.symbol[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
         self.symbol[32], self.symbol[ord(BLANK)] = self.symbol[ord(BLANK)], 0
-        number = {c: i + 1 for i, c in enumerate(letters)}
-        self.width, steps, final = len(letters) + 1, {}, {}
-        for i, piece in pieces.items():
+        self.width = len(letters) + 1
+        self.neighbours = np.unique([number[a] * self.width + number[b]
+                                     for p in pieces.values() for a, b in zip(p, p[1:], strict=False)])
+        # A letter that is no piece gets a number after those of the pieces.
+        self.n_pieces = len(self.sizes)
+        node = {c: self.n_pieces + number[c] for c in letters} | {p: i for i, p in pieces.items()}
+        self.left = np.arange(self.n_pieces + self.width)
+        self.right = self.left.copy()
+        self.made = np.full(len(self.left), -np.inf)
+        merges, steps, final = {}, {}, {}
+        for piece in sorted(pieces.values(), key=len):
+            i = node[piece]
+            if len(piece) > 1:
+                parts = _last_merge(piece, ranks)
+                if not parts:
+                    continue
+                self.left[i], self.right[i] = (node[p] for p in parts)
+                self.made[i] = max(ranks[piece], *(self.made[node[p]] for p in parts))
+            for cut in range(1, len(piece)):
+                a, b = node.get(piece[:cut]), node.get(piece[cut:])
+                if a is not None and b is not None:
+                    merges[a * len(self.left) + b] = ranks[piece]
             state = 0
             for c in piece:
                 state = steps.setdefault(state * self.width + number[c], len(steps) + 1)
             final[state] = i
+        self.merges = np.array(sorted(merges))
+        self.merge_ranks = np.array([merges[k] for k in self.merges.tolist()])
         self.longest = max(map(len, pieces.values()))
         self.final = np.full(len(steps) + 1, -1, np.int32)
         self.final[list(final)] = list(final.values())
-        # Fewer pieces first, then the pieces that the model ranks higher.
-        worst = max(costs.values()) + 1
-        self.cost = np.zeros(len(self.sizes))
-        self.cost[list(pieces)] = [32 * worst + costs[i] for i in pieces]
-        self.byte_cost = 100 * worst
         self.bits = (4 * len(steps)).bit_length()
         self.keys = np.full(1 << self.bits, _NONE)
         self.values = np.full(1 << self.bits, -1, np.int32)
@@ -98,6 +132,29 @@ class PieceTransducer:
             rest[placed] = False
             keys, values, slot = keys[rest], values[rest], (slot[rest] + 1) & ((1 << self.bits) - 1)
 
+    def _side_by_side(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether merging leaves each piece of ``a`` next to that of ``b``.
+
+        Both pieces are taken apart again, the later merge first. At each stage, the two parts
+        that touch must not have been able to merge before the next merge of either side. Of
+        equal ranks the one further left merges first.
+        """
+        out = np.ones(len(a), bool)
+        left = np.arange(len(a))
+        next_a, next_b = np.full(len(a), np.inf), np.full(len(a), np.inf)
+        while len(left):
+            key = a * len(self.left) + b
+            at = np.minimum(np.searchsorted(self.merges, key), len(self.merges) - 1)
+            rank = np.where(self.merges[at] == key, self.merge_ranks[at], np.inf)
+            joined = (rank < next_a) & (rank <= next_b) & (rank < np.inf)
+            out[left[joined]] = False
+            made_a, made_b = self.made[a], self.made[b]
+            undo_a = made_a > made_b
+            more = ~joined & (np.maximum(made_a, made_b) > -np.inf)
+            next_a, next_b = np.where(undo_a, made_a, next_a)[more], np.where(undo_a, next_b, made_b)[more]
+            a, b, left = np.where(undo_a, self.right[a], a)[more], np.where(undo_a, b, self.left[b])[more], left[more]
+        return out
+
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return ((keys * _ODD) >> np.uint64(64 - self.bits)).astype(np.int64)
 
@@ -119,8 +176,15 @@ class PieceTransducer:
                ) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the least-cost paths of all words, and how many each word has. ``codes``
         holds the words back to back."""
-        n = len(codes)
+        n, whole = len(codes), starts
         symbols = self.symbol[codes]
+        # No piece reaches across two letters that are neighbours in none.
+        pair = symbols[:-1].astype(np.int64) * self.width + symbols[1:]
+        at = np.minimum(np.searchsorted(self.neighbours, pair), len(self.neighbours) - 1)
+        first = np.append(True, self.neighbours[at] != pair)
+        first[starts] = True
+        starts = np.flatnonzero(first)
+        lengths = np.diff(np.append(starts, n))
         word = np.repeat(np.arange(len(starts)), lengths)
         offset = np.arange(n) - starts[word]
         room = lengths[word] - offset
@@ -142,29 +206,21 @@ class PieceTransducer:
             if size == 1:
                 single[at[ends]] = True
         lone = np.flatnonzero(~single)
-        code = codes[lone]
-        n_bytes = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
-        found.append((lone, np.ones(len(lone), int), np.full(len(lone), -1)))
-        begin, size, piece = (np.concatenate(x) for x in zip(*found, strict=True))
-        cost = self.cost[piece]
-        cost[len(piece) - len(lone):] = self.byte_cost * n_bytes
-        # Shortest paths: arcs by the place of their start; those of one size never meet.
-        group = offset[begin] * (self.longest + 1) + size
-        order = np.argsort(group, kind="stable")
-        begin, size, piece, cost, group = begin[order], size[order], piece[order], cost[order], group[order]
-        place = np.arange(n + len(starts))
-        node = place[:n] + word
-        total = np.full(len(place), np.inf)
-        total[starts + np.arange(len(starts))] = 0
-        back = np.zeros(len(place), np.int64)
-        source, target = node[begin], node[begin] + size
-        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(group)]
+        found.append((lone, np.ones(len(lone), int), self.n_pieces + symbols[lone]))
+        begin, size, piece = (np.concatenate(x).astype(np.int64) for x in zip(*found, strict=True))
+        # Shortest paths, from the arcs at the first character of each word to those at the last.
+        order = np.argsort(offset[begin], kind="stable")
+        begin, size, piece = begin[order], size[order], piece[order]
+        source = begin + word[begin]
+        back = np.full(n + len(starts), -1)
+        cuts = [0, *(np.flatnonzero(np.diff(offset[begin])) + 1), len(begin)]
         for a, b in zip(cuts, cuts[1:], strict=False):
-            new = total[source[a:b]] + cost[a:b]
-            better = new < total[target[a:b]]
-            hit = target[a:b][better]
-            total[hit] = new[better]
-            back[hit] = np.flatnonzero(better) + a
+            arcs = np.arange(a, b)
+            if a:
+                before = back[source[a:b]]
+                arcs, before = arcs[before >= 0], before[before >= 0]
+                arcs = arcs[self._side_by_side(piece[before], piece[arcs])]
+            back[source[arcs] + size[arcs]] = arcs
         used = np.zeros(n, bool)
         chosen = np.zeros(n, np.int64)
         here = starts + lengths + np.arange(len(starts))
@@ -177,15 +233,16 @@ class PieceTransducer:
             here, left = here[more], left[more]
         # Write the characters without a piece as their bytes.
         where = np.flatnonzero(used)
-        ids, owner = chosen[where], word[where]
-        if (ids < 0).any():
-            raw = [c.encode("utf-8", "replace") for c in map(chr, codes[where[ids < 0]])]
+        ids = chosen[where]
+        spelled = ids >= self.n_pieces
+        if spelled.any():
+            raw = [c.encode("utf-8", "replace") for c in map(chr, codes[where[spelled]])]
             times = np.ones(len(ids), np.int64)
-            times[ids < 0] = [len(r) for r in raw]
-            spelled = np.repeat(ids < 0, times)
-            ids, owner = np.repeat(ids, times), np.repeat(owner, times)
+            times[spelled] = [len(r) for r in raw]
+            ids, where, spelled = (np.repeat(x, times) for x in (ids, where, spelled))
             ids[spelled] = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
-        return ids.astype(np.int32), np.bincount(owner, minlength=len(starts))
+        owner = np.searchsorted(whole, where, side="right") - 1
+        return ids.astype(np.int32), np.bincount(owner, minlength=len(whole))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts back to back, and how many each text has."""
