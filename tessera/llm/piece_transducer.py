@@ -38,6 +38,44 @@ def _spread(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.n
     return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
 
 
+class _Table:
+    """Hash table from whole numbers to values, looked up for whole arrays at once."""
+
+    def __init__(self, entries: dict[int, float], missing: float, kind: type) -> None:
+        keys, values = np.array(list(entries), np.uint64), np.array(list(entries.values()), kind)
+        self.bits = (4 * len(keys)).bit_length()
+        self.keys = np.full(1 << self.bits, _NONE)
+        self.values = np.full(1 << self.bits, missing, kind)
+        slot = self._slot(keys)
+        while len(keys):
+            free = self.keys[slot] == _NONE
+            _, first = np.unique(slot, return_index=True)
+            placed = first[free[first]]
+            self.keys[slot[placed]], self.values[slot[placed]] = keys[placed], values[placed]
+            rest = np.ones(len(keys), bool)
+            rest[placed] = False
+            keys, values, slot = keys[rest], values[rest], (slot[rest] + 1) & ((1 << self.bits) - 1)
+        self.missing = missing
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * _ODD) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        keys = keys.astype(np.uint64)
+        slot = self._slot(keys)
+        seen, out = self.keys[slot], self.values[slot]
+        again = np.flatnonzero(seen != keys)
+        out[again] = self.missing
+        again = again[seen[again] != _NONE]
+        while len(again):
+            slot[again] = (slot[again] + 1) & ((1 << self.bits) - 1)
+            seen = self.keys[slot[again]]
+            hit = seen == keys[again]
+            out[again[hit]] = self.values[slot[again[hit]]]
+            again = again[~hit & (seen != _NONE)]
+        return out
+
+
 def _last_merge(piece: str, ranks: dict[str, float]) -> tuple[str, str] | None:
     """The two parts whose merging completes ``piece``; None if merging never gets there."""
     parts = list(piece)
@@ -88,8 +126,8 @@ class PieceTransducer:
         self.symbol[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
         self.symbol[32], self.symbol[ord(BLANK)] = self.symbol[ord(BLANK)], 0
         self.width = len(letters) + 1
-        self.neighbours = np.unique([number[a] * self.width + number[b]
-                                     for p in pieces.values() for a, b in zip(p, p[1:], strict=False)])
+        self.neighbours = _Table({number[a] * self.width + number[b]: True for p in pieces.values()
+                                  for a, b in zip(p, p[1:], strict=False)}, False, bool)
         # A letter that is no piece gets a number after those of the pieces.
         self.n_pieces = len(self.sizes)
         node = {c: self.n_pieces + number[c] for c in letters} | {p: i for i, p in pieces.items()}
@@ -113,25 +151,11 @@ class PieceTransducer:
             for c in piece:
                 state = steps.setdefault(state * self.width + number[c], len(steps) + 1)
             final[state] = i
-        self.merges = np.array(sorted(merges))
-        self.merge_ranks = np.array([merges[k] for k in self.merges.tolist()])
+        self.merges = _Table(merges, np.inf, float)
+        self.steps = _Table(steps, -1, np.int32)
         self.longest = max(map(len, pieces.values()))
         self.final = np.full(len(steps) + 1, -1, np.int32)
         self.final[list(final)] = list(final.values())
-        self.bits = (4 * len(steps)).bit_length()
-        self.keys = np.full(1 << self.bits, _NONE)
-        self.values = np.full(1 << self.bits, -1, np.int32)
-        keys, values = np.array(list(steps), np.uint64), np.array(list(steps.values()), np.int32)
-        slot = self._slot(keys)
-        while len(keys):
-            free = self.keys[slot] == _NONE
-            _, first = np.unique(slot, return_index=True)
-            placed = first[free[first]]
-            self.keys[slot[placed]], self.values[slot[placed]] = keys[placed], values[placed]
-            rest = np.ones(len(keys), bool)
-            rest[placed] = False
-            keys, values, slot = keys[rest], values[rest], (slot[rest] + 1) & ((1 << self.bits) - 1)
-
     def _side_by_side(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging leaves each piece of ``a`` next to that of ``b``.
 
@@ -143,9 +167,7 @@ class PieceTransducer:
         left = np.arange(len(a))
         next_a, next_b = np.full(len(a), np.inf), np.full(len(a), np.inf)
         while len(left):
-            key = a * len(self.left) + b
-            at = np.minimum(np.searchsorted(self.merges, key), len(self.merges) - 1)
-            rank = np.where(self.merges[at] == key, self.merge_ranks[at], np.inf)
+            rank = self.merges.get(a * len(self.left) + b)
             joined = (rank < next_a) & (rank <= next_b) & (rank < np.inf)
             out[left[joined]] = False
             made_a, made_b = self.made[a], self.made[b]
@@ -155,23 +177,6 @@ class PieceTransducer:
             a, b, left = np.where(undo_a, self.right[a], a)[more], np.where(undo_a, b, self.left[b])[more], left[more]
         return out
 
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys * _ODD) >> np.uint64(64 - self.bits)).astype(np.int64)
-
-    def _step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Next state of each, or -1."""
-        keys = states.astype(np.uint64) * np.uint64(self.width) + symbols.astype(np.uint64)
-        slot = self._slot(keys)
-        seen = self.keys[slot]
-        out = np.where(seen == keys, self.values[slot], -1)
-        again = np.flatnonzero((seen != keys) & (seen != _NONE))
-        while len(again):
-            slot[again] = (slot[again] + 1) & ((1 << self.bits) - 1)
-            seen = self.keys[slot[again]]
-            out[again] = np.where(seen == keys[again], self.values[slot[again]], -1)
-            again = again[(seen != keys[again]) & (seen != _NONE)]
-        return out
-
     def _solve(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray
                ) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the least-cost paths of all words, and how many each word has. ``codes``
@@ -179,9 +184,7 @@ class PieceTransducer:
         n, whole = len(codes), starts
         symbols = self.symbol[codes]
         # No piece reaches across two letters that are neighbours in none.
-        pair = symbols[:-1].astype(np.int64) * self.width + symbols[1:]
-        at = np.minimum(np.searchsorted(self.neighbours, pair), len(self.neighbours) - 1)
-        first = np.append(True, self.neighbours[at] != pair)
+        first = np.append(True, ~self.neighbours.get(symbols[:-1].astype(np.int64) * self.width + symbols[1:]))
         first[starts] = True
         starts = np.flatnonzero(first)
         lengths = np.diff(np.append(starts, n))
@@ -196,7 +199,7 @@ class PieceTransducer:
         for size in range(1, self.longest + 1):
             inside = room[at] >= size
             at, state = at[inside], state[inside]
-            state = self._step(state, symbols[at + size - 1])
+            state = self.steps.get(state.astype(np.int64) * self.width + symbols[at + size - 1])
             at, state = at[state >= 0], state[state >= 0]
             if not len(at):
                 break
@@ -209,7 +212,8 @@ class PieceTransducer:
         found.append((lone, np.ones(len(lone), int), self.n_pieces + symbols[lone]))
         begin, size, piece = (np.concatenate(x).astype(np.int64) for x in zip(*found, strict=True))
         # Shortest paths, from the arcs at the first character of each word to those at the last.
-        order = np.argsort(offset[begin], kind="stable")
+        place = offset[begin]
+        order = np.argsort(place.astype(np.uint16) if place.max() < 1 << 16 else place, kind="stable")
         begin, size, piece = begin[order], size[order], piece[order]
         source = begin + word[begin]
         back = np.full(n + len(starts), -1)
@@ -241,7 +245,7 @@ class PieceTransducer:
             times[spelled] = [len(r) for r in raw]
             ids, where, spelled = (np.repeat(x, times) for x in (ids, where, spelled))
             ids[spelled] = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
-        owner = np.searchsorted(whole, where, side="right") - 1
+        owner = (np.cumsum(np.bincount(whole, minlength=n)) - 1)[where]
         return ids.astype(np.int32), np.bincount(owner, minlength=len(whole))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
