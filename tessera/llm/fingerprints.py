@@ -30,7 +30,7 @@ def _bin(h: Column) -> Column:
 
 def _smallest(text: Column) -> Column:
     """Smallest shingle hash of each bin that has any, in order of the bins."""
-    words = F.split(F.trim(F.lower(text)), r"\s+")
+    words = F.split(F.btrim(F.lower(text), F.lit(" \t\n\x0b\f\r")), r"\s+")
 
     def shingles(h: Column) -> Column:
         last = F.greatest(F.size(h) - WIDTH, F.lit(0))
