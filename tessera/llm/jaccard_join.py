@@ -206,6 +206,23 @@ def _relatives(sets: DataFrame, similarity: float, recall: float, bucket: int, d
     return found
 
 
+def _likely_in(frame: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``frame`` without most rows whose ``column`` is not in ``wanted``, before a shuffle.
+
+    Hashes of the wanted values set bits in a map of 16 bits a value and 16 MB at most,
+    which every task gets. It only saves work: a join has to follow.
+    """
+    page = 8 * 4096
+    pages = min(4096, -(-16 * wanted.count() // page) or 1)
+    slot = F.pmod(F.xxhash64(F.col(column), F.lit(7)), F.lit(pages * page)) + 1
+    bits = wanted.groupBy(F.bitmap_bucket_number(slot).alias("page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substr("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (frame.withColumn("page", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "page")
+            .where(F.getbit(byte, at % 8) == 1).drop("page", "bits"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99,
                     bucket: int = 64, depth: int = 6, tile: int = 256) -> DataFrame:
     """``doc_id, class_id, n_links`` for every row of ``docs``.
@@ -232,9 +249,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     placed = groups.join(sizes, "label").join(sets.drop("samples"), F.col("node") == F.col("set_id")).select(
         "set_id", "label", "copies", F.col("first_doc").alias("doc_id"), "blocks",
         F.pmod(F.xxhash64("set_id", F.lit(3)), F.col("blocks")).cast("int").alias("block"))
+    placed = kept(placed, "placed-sets")
     # One document stands for all with the same set.
-    whole = rows.mapInArrow(_members, "doc_id long, set_id long, members binary").join(
-        kept(placed, "placed-sets"), ["set_id", "doc_id"])
+    members = rows.mapInArrow(_members, "doc_id long, set_id long, members binary")
+    whole = _likely_in(members, placed, "set_id").join(placed, ["set_id", "doc_id"])
     pairs = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("i"), F.greatest("block", other).alias("j"))))
     tiles = (whole.select("label", pairs.alias("t"), F.struct("set_id", "block", "copies", "members").alias("s"))
