@@ -15,12 +15,14 @@ A :class:`Cube` is an immutable bundle of ordinary DataFrames:
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions import dtypes
 from tessera.workspace import checkpoint_root
@@ -30,6 +32,14 @@ from tessera.workspace import checkpoint_root
 BROADCAST_AXIS_ROWS = 2_000_000
 
 
+def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
+    """``frame`` marked for broadcast if its ``rows`` of fixed width take 64 MB at most. Spark
+    measures and decides itself where there is text, whose width is unknown."""
+    widths = [16 if isinstance(f.dataType, (T.NumericType, T.DatetimeType, T.BooleanType)) else math.inf
+              for f in frame.schema]
+    return F.broadcast(frame) if rows <= 10_000 or rows * sum(widths) <= 1 << 26 else frame
+
+
 def pos_col(dim: str) -> str:
     return f"_p_{dim}"
 
@@ -122,9 +132,7 @@ class Cube:
         for dim in key:
             axis = self.axes[dim]
             frame = axis.frame.withColumnRenamed("_pos", pos_col(dim))
-            if axis.size <= BROADCAST_AXIS_ROWS:
-                frame = F.broadcast(frame)
-            out = out.join(frame, pos_col(dim), "inner")
+            out = out.join(broadcast_if_small(frame, axis.size), pos_col(dim), "inner")
         cols: list[Column] = []
         for dim in key:
             cols.append(F.col(dim))
@@ -196,30 +204,41 @@ def axis_from_labels(labels: DataFrame, dim: str, descending: bool = False,
                 order="desc" if descending else "asc")
 
 
+def _refuse_bad_keys(df: DataFrame, dims: list[str]) -> None:
+    null = any_true([F.col(d).isNull() for d in dims])
+    bad = df.groupBy(*dims).agg(F.count("*").alias("n")).agg(
+        F.sum(F.when(null, F.col("n"))).alias("nulls"),
+        F.count(F.when(~null & (F.col("n") > 1), 1)).alias("repeated")).first()
+    if bad["nulls"] or bad["repeated"]:
+        raise ValueError(f"the table is no grid over {dims}: {bad['nulls'] or 0} rows lack a label and "
+                         f"{bad['repeated']} label combinations repeat")
+
+
 def from_table(df: DataFrame, dims: list[str], variables: list[str], *,
                descending: tuple[str, ...] = (), axes: dict[str, Axis] | None = None,
                var_attrs: dict[str, dict] | None = None,
                coord_attrs: dict[str, dict] | None = None,
-               attrs: dict | None = None) -> Cube:
+               attrs: dict | None = None, trusted: bool = False) -> Cube:
     """Admit a table with one row per cell as a cube over ``dims``.
 
-    Keys must be non-NULL and unique (see :func:`tessera.operators.grid_check.check_grid`);
-    rows with a NULL key are refused here. Axes are the distinct labels, ascending unless
+    Keys must be non-NULL and unique; a table that breaks this raises a ``ValueError`` with the
+    numbers of bad rows. ``trusted`` skips that check, which is an aggregation by key, for
+    tables whose keys were just made unique. Axes are the distinct labels, ascending unless
     named in ``descending``, or the given ``axes``. Absent combinations are holes: they
     stay absent from the cell table and read as missing.
     """
     var_attrs = var_attrs or {}
     coord_attrs = coord_attrs or {}
     axes = dict(axes or {})
+    if dims and not trusted:
+        _refuse_bad_keys(df, dims)
     for dim in dims:
         if dim not in axes:
             axes[dim] = axis_from_labels(df, dim, dim in descending, coord_attrs.get(dim))
     cells = df.filter(~any_true([F.col(d).isNull() for d in dims])) if dims else df
     for dim in dims:
         frame = axes[dim].labels().withColumnRenamed("_pos", pos_col(dim))
-        if axes[dim].size <= BROADCAST_AXIS_ROWS:
-            frame = F.broadcast(frame)
-        cells = cells.join(frame, dim, "inner")
+        cells = cells.join(broadcast_if_small(frame, axes[dim].size), dim, "inner")
     cells = cells.select(*[pos_col(d) for d in dims], *variables)
     var_map = {}
     for name in variables:

@@ -32,15 +32,20 @@ def chunk_counts(shape: tuple[int, ...], chunks: tuple[int, ...]) -> tuple[int,
     return tuple(max(1, math.ceil(s / c)) for s, c in zip(shape, chunks))
 
 
-def explicit_chunk_shape(dims: tuple[str, ...], shape: tuple[int, ...],
-                         spec: dict[str, int]) -> tuple[int, ...]:
-    """Lengths from ``{dim: length}``; ``-1`` or an absent dimension means whole."""
+def explicit_chunk_shape(dims: tuple[str, ...], shape: tuple[int, ...], spec: dict[str, int | str],
+                         item_bytes: int = 8, limit: float = DEFAULT_BLOCK_SIZE_LIMIT) -> tuple[int, ...]:
+    """Lengths from ``{dim: length}``. ``-1`` or an absent dimension means whole; dimensions
+    given as ``"auto"`` are balanced so that a chunk stays under ``limit``."""
     out = []
     for dim, size in zip(dims, shape):
         length = spec.get(dim, -1)
-        if length is None or length == -1:
+        if length is None or length in (-1, "auto"):
             length = max(size, 1)
         if int(length) <= 0:
             raise ValueError(f"chunk length for {dim!r} must be positive or -1, got {length}")
         out.append(min(int(length), max(size, 1)))
+    free = [i for i, dim in enumerate(dims) if spec.get(dim) == "auto"]
+    fixed = math.prod(n for i, n in enumerate(out) if i not in free)
+    for i, length in zip(free, balanced_chunk_shape(tuple(shape[i] for i in free), item_bytes * fixed, limit)):
+        out[i] = length
     return tuple(out)

@@ -1,12 +1,11 @@
 """Inexact label lookups: pad, backfill and nearest, as distributed as-of joins.
 
-A request table is resolved against an axis without any range or nested-loop join. Both
-sides are given a numeric ordering key and a bucket from a fixed-width split of the
-axis's key range; requests beyond the range fall into the end buckets. Inside each bucket
-a window carries the last axis entry forward over the requests (``last(...,
-ignorenulls)``); a request with no axis entry before it in its bucket takes the last
-entry of the earlier buckets, found from a table with one row per bucket. Work is spread
-over buckets, whose count grows with the axis and the requests.
+A request table is resolved against an axis without any range or nested-loop join. The axis
+is cut into runs of equally many labels, and each request goes to the run that holds its
+answer. Where many requests fall into one run, they are split at random and the run is copied
+to each part. In a part, a window carries the last axis entry forward over the requests
+(``last(..., ignorenulls)``). So no task holds more than about two runs of rows, however few
+labels an axis has and however the requests crowd.
 
 Value-space rules: ``floor`` is the largest label at or below the want and ``ceil`` the
 smallest at or above it. On an ascending axis ``pad`` is floor and ``backfill`` ceil; on
@@ -16,16 +15,17 @@ of floor and ceil, the larger label on a tie, and clamps beyond the ends.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.cube import Axis
+from tessera.cube import Axis, broadcast_if_small
 
 METHODS = {"pad": "pad", "ffill": "pad", "backfill": "backfill", "bfill": "backfill",
            "nearest": "nearest"}
 ROWS_PER_BUCKET = 50_000
-MAX_BUCKETS = 200_000
 
 
 def normalise_method(method: str | None) -> str | None:
@@ -58,54 +58,59 @@ def axis_order(axis: Axis) -> str | None:
 
 
 def order_key(col: Column, dtype: str) -> Column:
-    """A numeric key that orders like the labels and measures distance."""
+    """A key that orders like the labels and, unless they are text, measures distance."""
     if dtype.startswith("datetime64"):
         return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                                col).cast("double")
-    if dtype == "str" or dtype == "bool":
-        raise TypeError("inexact lookups need numeric or time labels; "
-                        f"labels of type {dtype!r} have no distance")
-    return col.cast("double")
-
-
-def _floor(axis_k: DataFrame, req_k: DataFrame, n_buckets: int) -> DataFrame:
-    """For each request (_rid, _k): the axis entry (_k, _pos) with the largest key <= _k,
-    as struct column ``_m`` (NULL when there is none)."""
-    stats = axis_k.agg(F.min("_k").alias("lo"), F.max("_k").alias("hi")).first()
-    if stats["lo"] is None:
-        return req_k.withColumn("_m", F.lit(None).cast("struct<_k:double,_pos:bigint>"))
-    lo, hi = float(stats["lo"]), float(stats["hi"])
-    nb = n_buckets if hi > lo else 1
-    width = (hi - lo) / nb if hi > lo else 1.0
-
-    def bucket(k: Column) -> Column:
-        b = F.floor((k - F.lit(lo)) / F.lit(width)).cast("long")
-        return F.least(F.greatest(b, F.lit(0)), F.lit(nb - 1))
-
-    entry = F.struct(F.col("_k").alias("_k"), F.col("_pos").alias("_pos"))
-    a = axis_k.select(bucket(F.col("_k")).alias("_b"), F.col("_k"), F.lit(0).alias("_t"),
-                      entry.alias("_e"), F.lit(None).cast("long").alias("_rid"))
-    r = req_k.select(bucket(F.col("_k")).alias("_b"), F.col("_k"), F.lit(1).alias("_t"),
-                     F.lit(None).cast("struct<_k:double,_pos:bigint>").alias("_e"),
-                     F.col("_rid"))
-    w = Window.partitionBy("_b").orderBy("_k", "_t").rowsBetween(Window.unboundedPreceding,
-                                                                   Window.currentRow)
-    within = a.unionByName(r).withColumn("_m", F.last("_e", ignorenulls=True).over(w)) \
-        .filter(F.col("_t") == 1).select("_rid", "_b", "_m")
-    # One row per bucket: the last axis entry of all earlier buckets.
-    per_bucket = a.groupBy("_b").agg(F.max("_e").alias("_last")).unionByName(
-        r.select("_b").distinct().withColumn(
-            "_last", F.lit(None).cast("struct<_k:double,_pos:bigint>")))
-    per_bucket = per_bucket.groupBy("_b").agg(F.max("_last").alias("_last"))
-    wb = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.withColumn("_carry", F.last("_last", ignorenulls=True).over(wb)) \
-        .select("_b", "_carry")
-    out = within.join(F.broadcast(carry), "_b", "left")
-    return out.select("_rid", F.coalesce("_m", "_carry").alias("_m"))
-
-
-def resolve(axis: Axis, requests: DataFrame, want: str, method: str | None, key: str,
-            n_requests: int | None = None) -> DataFrame:
+    return col if dtype == "str" else col.cast("double")
+
+
+def _wanted(requests: DataFrame, want: str, label: T.DataType) -> Column:
+    """The wanted labels, comparable with those of an axis. Numbers keep their own type, so
+    that 10.5 is not taken for the whole number 10."""
+    if isinstance(label, T.NumericType) and isinstance(requests.schema[want].dataType, T.NumericType):
+        return F.col(want)
+    return F.col(want).cast(label)
+
+
+def _run_of(bounds: list, below: bool):
+    """Number of the run that holds the answer to a key; ``bounds`` are the first keys of all runs."""
+    ascending = np.array(bounds if below else bounds[::-1])
+
+    @F.pandas_udf("long")
+    def run(keys: pd.Series) -> pd.Series:
+        keys = keys.fillna(ascending[0]).to_numpy(ascending.dtype)
+        found = (np.searchsorted(ascending, keys, "right") if below
+                 else len(ascending) - np.searchsorted(ascending, keys, "left"))
+        return pd.Series(np.maximum(found - 1, 0))
+
+    return run
+
+
+def _match(axis_k: DataFrame, req_k: DataFrame, size: int, below: bool, ascending: bool) -> DataFrame:
+    """For each request (_rid, _k): the axis entry (_k, _pos) with the largest key up to _k, or
+    the smallest from _k on, as struct column ``_m`` (NULL when there is none)."""
+    rank = F.col("_pos") if below == ascending else F.lit(size - 1) - F.col("_pos")
+    entries = axis_k.withColumn("_rank", rank)
+    run = F.lit(0).cast("long")
+    if size > ROWS_PER_BUCKET:
+        # One key per run of the axis.
+        firsts = entries.where(F.col("_rank") % ROWS_PER_BUCKET == 0).orderBy("_rank").select("_k").collect()
+        run = _run_of([r["_k"] for r in firsts], below)(F.col("_k"))
+    asked = req_k.select("_rid", "_k", run.alias("_b"))
+    parts = F.broadcast(asked.groupBy("_b").agg(F.ceil(F.count("*") / ROWS_PER_BUCKET).cast("int").alias("_n")))
+    a = (entries.select("_k", F.floor(F.col("_rank") / ROWS_PER_BUCKET).cast("long").alias("_b"),
+                        F.struct("_k", "_pos").alias("_e")).join(parts, "_b")
+         .select("_b", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_s"), "_k", F.lit(0).alias("_t"), "_e"))
+    r = asked.join(parts, "_b").select("_b", F.pmod(F.xxhash64("_rid"), F.col("_n")).cast("int").alias("_s"),
+                                       "_k", F.lit(1).alias("_t"), "_rid")
+    order = F.col("_k").asc() if below else F.col("_k").desc()
+    w = Window.partitionBy("_b", "_s").orderBy(order, "_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = a.unionByName(r, allowMissingColumns=True).withColumn("_m", F.last("_e", ignorenulls=True).over(w))
+    return found.where("_t = 1").select("_rid", F.when(F.col("_k").isNotNull(), F.col("_m")).alias("_m"))
+
+
+def resolve(axis: Axis, requests: DataFrame, want: str, method: str | None, key: str) -> DataFrame:
     """``requests`` with ``_pos`` and ``_label``: the matched axis position and label, NULL
     where nothing matches. ``key`` is a column unique per request. ``method`` None is an
     exact equi-join on the label."""
@@ -114,7 +119,7 @@ def resolve(axis: Axis, requests: DataFrame, want: str, method: str | None, key:
     axis_labels = axis.labels()
     if method is None:
         matched = axis_labels.select(F.col("_pos"), F.col(label).alias("_label"))
-        req = requests.withColumn("_wk", F.col(want).cast(axis_labels.schema[label].dataType))
+        req = requests.withColumn("_wk", _wanted(requests, want, axis_labels.schema[label].dataType))
         return req.join(matched, req["_wk"] == matched["_label"], "left").drop("_wk")
     order = axis_order(axis)
     if order is None:
@@ -125,21 +130,13 @@ def resolve(axis: Axis, requests: DataFrame, want: str, method: str | None, key:
     req = requests.withColumn("_rid", F.col(key))
     akey = axis_labels.select(F.col("_pos"), order_key(F.col(label), axis.dtype).alias("_k"))
     rkey = req.select("_rid", order_key(
-        F.col(want).cast(axis_labels.schema[label].dataType), axis.dtype).alias("_k"))
-    if n_requests is None:
-        n_requests = 0
-    nb = max(1, min(MAX_BUCKETS, (axis.size + n_requests) // ROWS_PER_BUCKET + 1))
+        _wanted(req, want, axis_labels.schema[label].dataType), axis.dtype).alias("_k"))
     want_floor = method == "nearest" or (method == "pad") == (order == "asc")
     want_ceil = method == "nearest" or not want_floor
     parts = {}
-    if want_floor:
-        parts["_f"] = _floor(akey, rkey, nb).withColumnRenamed("_m", "_f")
-    if want_ceil:
-        neg_a = akey.select("_pos", (-F.col("_k")).alias("_k"))
-        neg_r = rkey.select("_rid", (-F.col("_k")).alias("_k"))
-        c = _floor(neg_a, neg_r, nb)
-        parts["_c"] = c.select("_rid", F.when(F.col("_m").isNull(), F.lit(None)).otherwise(
-            F.struct((-F.col("_m._k")).alias("_k"), F.col("_m._pos").alias("_pos"))).alias("_c"))
+    for wanted, name in ((want_floor, "_f"), (want_ceil, "_c")):
+        if wanted:
+            parts[name] = _match(akey, rkey, axis.size, name == "_f", order == "asc").withColumnRenamed("_m", name)
     matches = None
     for frame in parts.values():
         matches = frame if matches is None else matches.join(frame, "_rid")
@@ -154,8 +151,7 @@ def resolve(axis: Axis, requests: DataFrame, want: str, method: str | None, key:
         chosen = F.col("_f._pos") if want_floor else F.col("_c._pos")
     matches = matches.select("_rid", chosen.alias("_pos"))
     labels = axis_labels.select(F.col("_pos"), F.col(label).alias("_label"))
-    if axis.size <= 2_000_000:
-        labels = F.broadcast(labels)
+    labels = broadcast_if_small(labels, axis.size)
     return req.join(matches, "_rid", "left").join(labels, "_pos", "left").drop("_rid")
 
 
@@ -182,4 +178,4 @@ def resolve_values(axis: Axis, values: list, method: str | None) -> DataFrame:
     schema = T.StructType([T.StructField("pick", T.IntegerType()),
                            T.StructField("want", field)])
     req = spark.createDataFrame(list(enumerate(values)), schema)
-    return resolve(axis, req, "want", method, "pick", n_requests=len(values))
+    return resolve(axis, req, "want", method, "pick")

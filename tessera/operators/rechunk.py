@@ -25,8 +25,7 @@ def chunk_col(dim: str) -> str:
 
 def rechunk(cube: Cube, chunks: dict[str, int], var: str | None = None) -> DataFrame:
     """Cells of the table holding ``var`` (the largest table by default) with one
-    ``<dim>_chunk`` column per dimension, hash-partitioned so that each block is in one
-    partition."""
+    ``<dim>_chunk`` column per dimension, each block in a partition of its own."""
     key = cube.variables[var].dims if var else max(cube.tables, key=len)
     shape = tuple(cube.sizes[d] for d in key)
     lengths = explicit_chunk_shape(key, shape, chunks)
@@ -34,7 +33,10 @@ def rechunk(cube: Cube, chunks: dict[str, int], var: str | None = None) -> DataF
     for dim, length in zip(key, lengths):
         table = table.withColumn(chunk_col(dim), (F.col(pos_col(dim)) / length).cast("long"))
     n_blocks = math.prod(chunk_counts(shape, lengths))
-    return table.repartition(max(1, n_blocks), *[chunk_col(d) for d in key])
+    number = F.lit(0)
+    for dim, n in zip(key, chunk_counts(shape, lengths)):
+        number = number * n + F.col(chunk_col(dim))
+    return table.repartitionById(max(1, n_blocks), number.cast("int"))
 
 
 def block_layout(cube: Cube, chunks: dict[str, int], var: str) -> DataFrame:

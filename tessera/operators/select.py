@@ -102,8 +102,10 @@ def _scalar(axis: Axis, value, method: str | None) -> DimSelection:
             .collect()
         if not rows:
             raise KeyError(f"{value!r} is not a label of dimension {axis.dim!r}")
-        if len(rows) > 1:
-            return _list(axis, [value], None)
+        if len(rows) > 1:  # every match, in axis order
+            mapping = lookup_numbering(axis.labels().filter(F.col(axis.dim) == F.lit(want)).select(
+                F.col("_pos").alias("_old")))
+            return DimSelection(axis.dim, "map", mapping=mapping, size=mapping.count())
         return DimSelection(axis.dim, "scalar", pos=int(rows[0]["_pos"]), label=want)
     resolved = lookup.resolve_values(axis, [value], method).first()
     if resolved["_pos"] is None:
@@ -118,6 +120,8 @@ def _list(axis: Axis, values, method: str | None) -> DimSelection:
     if missing:
         raise KeyError(f"labels {[r['want'] for r in missing]!r} of dimension {axis.dim!r} "
                        f"not found")
+    if axis.order is None and resolved.count() > len(values):
+        raise KeyError(f"a list cannot select from dimension {axis.dim!r}: its labels repeat")
     mapping = resolved.select(F.col("_pos").alias("_old"), F.col("pick").cast("long").alias("_new"))
     return DimSelection(axis.dim, "map", mapping=mapping, size=len(values))
 

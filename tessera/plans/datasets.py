@@ -107,7 +107,7 @@ def station_cube(cells: DataFrame, specs: dict, axes: dict | None = None) -> Cub
     spec = specs["station_obs"]
     coord_attrs = {"time": attrs_of(spec["time"]), "station": attrs_of(spec["station"]),
                    "level": attrs_of(spec["level"])}
-    return from_table(cells, list(STATION_DIMS), list(STATION_VARS), axes=axes,
+    return from_table(cells, list(STATION_DIMS), list(STATION_VARS), axes=axes, trusted=True,
                       var_attrs={v: attrs_of(spec[v]) for v in STATION_VARS},
                       coord_attrs=coord_attrs)
 
@@ -129,7 +129,7 @@ def grid_decoded(grid_cells: DataFrame, specs: dict) -> DataFrame:
 def grid_cube(decoded: DataFrame, specs: dict, axes: dict | None = None) -> Cube:
     spec = specs["grid_surface"]
     coord_attrs = {d: attrs_of(spec[d]) for d in GRID_DIMS}
-    return from_table(decoded, list(GRID_DIMS), list(GRID_VARS), descending=("lat",),
+    return from_table(decoded, list(GRID_DIMS), list(GRID_VARS), descending=("lat",), trusted=True,
                       axes=axes, var_attrs={v: attrs_of(spec[v]) for v in GRID_VARS},
                       coord_attrs=coord_attrs)
 

@@ -328,7 +328,7 @@ def grid_holes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label combinations (stored hour numbers) that the export left out."""
     cells = ds.read_table(spark, tables_dir, "grid_cells").select(
         "time", "lat", "lon", F.lit(True).alias("_present"))
-    cube = from_table(cells, ["time", "lat", "lon"], ["_present"], descending=("lat",))
+    cube = from_table(cells, ["time", "lat", "lon"], ["_present"], descending=("lat",), trusted=True)
     return cube.to_df(dense=True).filter(F.col("_present").isNull()).select("time", "lat", "lon")
 
 

@@ -321,7 +321,7 @@ def add_qc_variable(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_cube(spark, path)
     latest = ds.latest_per_cell(ds.read_table(spark, tables_dir, "observations")) \
         .select("time", F.col("station_id").alias("station"), "level", "qc")
-    incoming = from_table(latest, list(ds.STATION_DIMS), ["qc"], axes=dict(stored.axes))
+    incoming = from_table(latest, list(ds.STATION_DIMS), ["qc"], axes=dict(stored.axes), trusted=True)
     write_cube(incoming, path, mode="a")
     return read_cube(spark, path, variables=["qc"]).to_df().select(
         "time", "station", "level", "qc")

@@ -197,6 +197,11 @@ def _visible_attrs(meta: dict) -> dict:
     return attrs
 
 
+def _tasks(spark: SparkSession, size: int) -> int:
+    """Tasks for ``size`` bytes of decoded chunks: 128 MB each, and at least two per core."""
+    return max(2 * spark.sparkContext.defaultParallelism, -(-size // (1 << 27)), 1)
+
+
 def scan_arrays(spark: SparkSession, fs, node: str, dims: tuple[str, ...],
                 metas: dict[str, dict], *, block: tuple[int, ...] | None = None,
                 allowed: dict[str, list[int]] | None = None,
@@ -218,7 +223,7 @@ def scan_arrays(spark: SparkSession, fs, node: str, dims: tuple[str, ...],
                              {"uint8": T.ShortType(), "uint16": T.IntegerType(),
                               "uint32": T.LongType()}[s["dtype"]]) for s in specs]
     schema = T.StructType(fields)
-    parallelism = max(1, spark.sparkContext.defaultParallelism * 2)
+    parallelism = _tasks(spark, total * math.prod(block) * sum(dtypes.item_bytes(s["dtype"]) for s in specs))
     if any(s == 0 for s in shape):
         return spark.createDataFrame([], schema)
     ids = spark.range(0, total, 1, numPartitions=max(1, min(total, parallelism)))
@@ -254,7 +259,7 @@ def scan_stores(spark: SparkSession, fs, parts: list[tuple[str, str, dict[str, d
     """
     names: dict[str, str] = {}
     layouts = []
-    offset = 0
+    offset = size = 0
     for key, node, metas in parts:
         specs = [{"name": n, "dtype": zf.stored_dtype(m), "fill": zf.fill_value(m),
                   "chunks": zf.chunk_shape(m), "meta": m} for n, m in metas.items()]
@@ -266,6 +271,7 @@ def scan_stores(spark: SparkSession, fs, parts: list[tuple[str, str, dict[str, d
         total = 0 if any(s == 0 for s in shape) else math.prod(
             max(1, math.ceil(s / b)) for s, b in zip(shape, block))
         layouts.append((key, node, specs, shape, block, offset))
+        size += total * math.prod(block) * sum(dtypes.item_bytes(s["dtype"]) for s in specs)
         offset += total
 
     def spark_of(dtype: str) -> T.DataType:
@@ -277,7 +283,7 @@ def scan_stores(spark: SparkSession, fs, parts: list[tuple[str, str, dict[str, d
                           + [T.StructField(n, spark_of(t)) for n, t in names.items()])
     if offset == 0:
         return spark.createDataFrame([], schema)
-    parallelism = max(1, spark.sparkContext.defaultParallelism * 2)
+    parallelism = _tasks(spark, size)
     ids = spark.range(0, offset, 1, numPartitions=max(1, min(offset, parallelism)))
     starts = np.array([layout[5] for layout in layouts], dtype=np.int64)
     name_types = dict(names)

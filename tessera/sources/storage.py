@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 import uuid
 
 from pyarrow import fs as pafs
@@ -12,8 +13,10 @@ from pyarrow import fs as pafs
 
 def resolve(path: str) -> tuple[pafs.FileSystem, str]:
     """File system and normalised path for a local path or a URI."""
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem(), posixpath.abspath("/" + path.removeprefix("file:").lstrip("/"))
     if "://" in path:
-        filesystem, inner = pafs.FileSystem.from_uri(path)
+        filesystem, inner = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
         return filesystem, inner.rstrip("/")
     return pafs.LocalFileSystem(), posixpath.abspath(path)
 

@@ -14,10 +14,10 @@ Modes:
         exists. The replaced content is kept beside it as ``<name>.replaced-<id>``.
 ``w-``  create: fails if the target exists.
 ``a``   override variables that exist and create those that do not; other variables
-        are kept, and shared dimensions must have equal sizes.
+        are kept. Shared dimensions must have equal sizes and take the incoming labels.
 ``a-``  append along ``append_dim``; without it, acts as ``a``. Only the last partial
         chunk and new chunks are written, and the metadata grows last.
-``r+``  modify values only: variables, dimensions and sizes must match the store; the
+``r+``  modify values only: variables, dimensions and labels must match the store; the
         metadata documents are left byte for byte.
 """
 
@@ -30,7 +30,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.cube import Axis, Cube, Variable, any_true, pos_col
@@ -56,7 +56,8 @@ class _Array:
     dtype: str  # stored element type
     attrs: dict
     fill: object
-    frame: DataFrame | None  # _p_<dim>... and a column named after the array
+    frame: DataFrame | None  # cells with _p_<dim>...; arrays of one table share the object
+    column: Column | None = None  # stored value of a cell, named after the array
     scalar: object = None  # value of a 0-d array
 
     def meta(self) -> dict:
@@ -125,25 +126,24 @@ def _plan_arrays(cube: Cube, chunks: dict | None, limit: float,
     def choose(name, dims, shape, dtype):
         if stored_chunks and name in stored_chunks:
             return tuple(stored_chunks[name])
-        if chunks is not None:
-            return explicit_chunk_shape(dims, shape, chunks)
+        if chunks is not None and chunks != "auto":
+            return explicit_chunk_shape(dims, shape, chunks, dtypes.item_bytes(dtype), limit)
         return balanced_chunk_shape(shape, dtypes.item_bytes(dtype), limit)
 
     coord_names = []
     for dim in cube.dims:
         axis: Axis = cube.axes[dim]
         dtype, attrs = _stored(axis.dtype, axis.attrs)
-        frame = axis.frame.select(F.col("_pos").alias(pos_col(dim)),
-                                  _value_col(dim, axis.dtype, attrs))
+        frame = axis.frame.withColumnRenamed("_pos", pos_col(dim))
         arrays.append(_Array(dim, (dim,), (sizes[dim],), choose(dim, (dim,), (sizes[dim],), dtype),
-                             dtype, attrs, dtypes.default_fill(dtype), frame))
+                             dtype, attrs, dtypes.default_fill(dtype), frame,
+                             _value_col(dim, axis.dtype, attrs)))
         for coord in axis.coords:
             cdtype, cattrs = _stored(coord.dtype, coord.attrs)
-            cframe = axis.frame.select(F.col("_pos").alias(pos_col(dim)),
-                                       _value_col(coord.name, coord.dtype, cattrs))
             arrays.append(_Array(coord.name, (dim,), (sizes[dim],),
                                  choose(coord.name, (dim,), (sizes[dim],), cdtype), cdtype,
-                                 cattrs, dtypes.default_fill(cdtype), cframe))
+                                 cattrs, dtypes.default_fill(cdtype), frame,
+                                 _value_col(coord.name, coord.dtype, cattrs)))
             coord_names.append(coord.name)
     for name, (value, var) in cube.scalars.items():
         sdtype, sattrs = _stored(var.dtype, var.attrs)
@@ -157,10 +157,9 @@ def _plan_arrays(cube: Cube, chunks: dict | None, limit: float,
         if coord_names:
             vattrs["coordinates"] = " ".join(coord_names)
         shape = tuple(sizes[d] for d in var.dims)
-        frame = cube.tables[var.dims].select(*[pos_col(d) for d in var.dims],
-                                             _value_col(name, var.dtype, vattrs))
         arrays.append(_Array(name, var.dims, shape, choose(name, var.dims, shape, vdtype),
-                             vdtype, vattrs, dtypes.default_fill(vdtype), frame))
+                             vdtype, vattrs, dtypes.default_fill(vdtype), cube.tables[var.dims],
+                             _value_col(name, var.dtype, vattrs)))
     return arrays
 
 
@@ -226,17 +225,15 @@ def _chunk_writer(fs, specs: list[dict], dims: tuple[str, ...],
 def _run_chunk_job(arrays: list[_Array], dirs: dict[str, str], fs,
                    shift: dict[str, int] | None = None,
                    merge_below: tuple[str, int] | None = None) -> dict:
-    """One shuffle per group of arrays sharing dimensions and chunk shape."""
+    """One scan and one shuffle of each cell table for all its arrays of equal chunk shape."""
     groups: dict[tuple, list[_Array]] = {}
     for arr in arrays:
         if arr.frame is not None:
-            groups.setdefault((arr.dims, arr.chunks), []).append(arr)
+            groups.setdefault((arr.dims, arr.chunks, id(arr.frame)), []).append(arr)
     totals = {"chunks": 0, "cells": 0}
-    for (dims, chunk_shape), members in groups.items():
+    for (dims, chunk_shape, _), members in groups.items():
         ship(members[0].frame.sparkSession)
-        frame = members[0].frame
-        for other in members[1:]:
-            frame = frame.join(other.frame, [pos_col(d) for d in dims], "full_outer")
+        frame = members[0].frame.select(*(pos_col(d) for d in dims), *(a.column for a in members))
         frame = frame.filter(any_true([F.col(a.name).isNotNull() for a in members]))
         offset = F.lit(0).cast("long")
         stride = 1
@@ -389,8 +386,7 @@ def _swap_in(fs, stage: str, node: str, names: list[str]) -> None:
 def _write_upsert(cube, fs, node, consolidated, chunks, limit) -> dict:
     group_doc, stored = _existing(fs, node)
     _check_sizes(cube, _stored_sizes(stored))
-    arrays = [a for a in _plan_arrays(cube, chunks, limit)
-              if a.name in cube.variables or a.name not in stored]
+    arrays = _plan_arrays(cube, chunks, limit)
     stage = _staging(fs, node, "staging")
     dirs = {a.name: storage.join(stage, a.name) for a in arrays}
     totals = _run_chunk_job(arrays, dirs, fs)
@@ -420,6 +416,33 @@ def _write_upsert(cube, fs, node, consolidated, chunks, limit) -> dict:
     return {"node": node, "arrays": [a.name for a in arrays], **totals}
 
 
+def _blank_stale_chunks(fs, directory: str, arr: _Array, axis: int, size: int) -> None:
+    """Overwrite chunks that an append which never finished left beyond ``size``, so that its
+    values don't appear under the labels of the next one."""
+    first = -(-size // arr.chunks[axis])
+    paths = [storage.join(directory, "c")]
+    for level in range(len(arr.dims)):
+        found = [i.path for p in paths if storage.is_dir(fs, p)
+                 for i in fs.get_file_info(FileSelector(p, recursive=False))]
+        paths = [p for p in found if (name := p.rsplit("/", 1)[1]).isdigit() and (level != axis or int(name) >= first)]
+    blank = np.full(arr.chunks, arr.fill, dtype=object if arr.dtype == "str" else np.dtype(arr.dtype))
+    for path in paths:
+        storage.write_bytes(fs, path, zf.encode_chunk(blank, arr.dtype))
+
+
+def _check_labels(cube: Cube, fs, node: str, stored: dict[str, dict], planned: list[_Array]) -> None:
+    """Refuse a cube whose labels differ from the stored ones."""
+    from tessera.sources.read import scan_arrays
+    for arr in planned:
+        if arr.name in cube.dims and arr.name in stored:
+            at, meta = pos_col(arr.name), stored[arr.name]
+            value = _value_col(arr.name, cube.axes[arr.name].dtype, meta.get("attributes", {}))
+            new = arr.frame.select(at, value.alias("_new"))
+            old = scan_arrays(cube.spark, fs, node, arr.dims, {arr.name: meta})
+            if not old.join(new, at).where(~F.col(arr.name).eqNullSafe(F.col("_new"))).isEmpty():
+                raise ValueError(f"labels of dimension {arr.name!r} differ from the store")
+
+
 def _write_append(cube, fs, node, append_dim) -> dict:
     group_doc, stored = _existing(fs, node)
     sizes = _stored_sizes(stored)
@@ -448,6 +471,8 @@ def _write_append(cube, fs, node, append_dim) -> dict:
         arr.attrs = meta.get("attributes", {})
         arrays.append(arr)
     dirs = {a.name: storage.join(node, a.name) for a in arrays}
+    for arr in arrays:
+        _blank_stale_chunks(fs, dirs[arr.name], arr, arr.dims.index(append_dim), old)
     totals = _run_chunk_job(arrays, dirs, fs, shift={append_dim: old},
                             merge_below=(append_dim, old))
     metas = dict(stored)
@@ -478,6 +503,7 @@ def _write_modify(cube, fs, node) -> dict:
     _check_sizes(cube, sizes)
     planned = _plan_arrays(cube, None, DEFAULT_BLOCK_SIZE_LIMIT,
                            stored_chunks={n: zf.chunk_shape(m) for n, m in stored.items()})
+    _check_labels(cube, fs, node, stored, planned)
     arrays = []
     for arr in planned:
         if arr.name not in cube.variables:
@@ -497,9 +523,4 @@ def _write_modify(cube, fs, node) -> dict:
     return {"node": node, "arrays": [a.name for a in arrays], **totals}
 
 
-def as_array(cube: Cube, name: str) -> Cube:
-    """A single variable of ``cube`` as a one-variable cube, ready to write as an array."""
-    return cube.select_vars([name])
-
-
-__all__ = ["write_cube", "check_mode", "as_array", "MODES", "Variable"]
+__all__ = ["write_cube", "check_mode", "MODES", "Variable"]

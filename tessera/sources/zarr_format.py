@@ -88,10 +88,6 @@ def chunk_key(meta: dict, index: tuple[int, ...]) -> str:
     return sep.join(["c", *(str(i) for i in index)])
 
 
-def n_chunks(shape, chunks) -> tuple[int, ...]:
-    return tuple(max(1, math.ceil(s / c)) if c else 1 for s, c in zip(shape, chunks))
-
-
 # -- strings ---------------------------------------------------------------------------
 
 def _encode_vlen_utf8(values: np.ndarray) -> bytes:

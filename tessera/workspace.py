@@ -11,7 +11,6 @@ set so later jobs in the same workspace can load them instead of rebuilding.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -25,8 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
+        root = sc.getCheckpointDir()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -37,19 +36,18 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tessera-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def tables_key(tables_dir: str, names: list[str]) -> str:
-    """Key of a table set: its location and the size and time of each file used."""
-    h = hashlib.sha256(os.path.abspath(tables_dir).encode() if "://" not in tables_dir
-                       else tables_dir.encode())
+def tables_key(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
+    """Key of a table set: its location and the size and time of each table used, as the
+    file system that holds them tells."""
+    jvm = spark.sparkContext._jvm
+    h = hashlib.sha256(tables_dir.rstrip("/").encode())
     for name in sorted(names):
-        path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-        try:
-            st = os.stat(path)
-            h.update(f"{name}:{st.st_size}:{st.st_mtime_ns}".encode())
-        except OSError:
-            h.update(name.encode())
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        whole, status = files.getContentSummary(path), files.getFileStatus(path)
+        h.update(f"{name}:{whole.getLength()}:{whole.getFileCount()}:{status.getModificationTime()}".encode())
     return h.hexdigest()[:16]
 
 
 def dataset_dir(spark: SparkSession, dataset: str, tables_dir: str, names: list[str]) -> str:
-    return f"{checkpoint_root(spark)}/tessera-datasets/{tables_key(tables_dir, names)}/{dataset}"
+    return f"{checkpoint_root(spark)}/tessera-datasets/{tables_key(spark, tables_dir, names)}/{dataset}"

@@ -31,3 +31,9 @@ def test_explicit():
     assert explicit_chunk_shape(("t", "x"), (10, 4), {"t": -1, "x": 8}) == (10, 4)
     with pytest.raises(ValueError):
         explicit_chunk_shape(("t",), (10,), {"t": 0})
+
+
+def test_automatic_lengths():
+    assert explicit_chunk_shape(("t", "x"), (100, 100), {"t": "auto", "x": 10}, 8, 800) == (10, 10)
+    assert explicit_chunk_shape(("t", "x"), (100, 100), {"t": "auto", "x": "auto"}, 8, 800) == balanced_chunk_shape(
+        (100, 100), 8, 800)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tessera.cube import Axis, number_axis
 from tessera.operators import lookup
-from tessera.operators.select import _label_slice
+from tessera.operators.select import _label_slice, _list, _scalar
 
 
 def _axis(spark, labels, order="asc"):
@@ -100,3 +100,42 @@ def test_lookup_spread_over_many_buckets(spark, monkeypatch):
     assert [pad[i] for i in range(len(wants))] == [
         None if all(v > w for v in labels) else float(max(v for v in labels if v <= w))
         for w in wants]
+
+
+def test_fractions_never_match_whole_labels(spark):
+    frame = spark.createDataFrame([(0, 10), (1, 11), (2, 20)], "_pos long, x long")
+    axis = Axis("x", 3, frame, "int64", order="asc")
+    for method, want in ((None, [None, 11]), ("nearest", [11, 11]), ("pad", [10, 11]), ("backfill", [11, 11])):
+        got = {r["pick"]: r["_label"] for r in lookup.resolve_values(axis, [10.9, 11], method).collect()}
+        assert [got[0], got[1]] == want
+
+
+@pytest.mark.parametrize("rows", [2, 50_000])
+def test_text_labels_pad_and_backfill(spark, monkeypatch, rows):
+    monkeypatch.setattr(lookup, "ROWS_PER_BUCKET", rows)
+    frame = spark.createDataFrame(list(enumerate("bdfh")), "_pos long, x string")
+    axis = Axis("x", 4, frame, "str", order="asc")
+    for method, want in (("pad", [None, "b", "b", "h"]), ("backfill", ["b", "b", "d", None])):
+        got = {r["pick"]: r["_label"] for r in lookup.resolve_values(axis, ["a", "b", "c", "z"], method).collect()}
+        assert [got[i] for i in range(4)] == want
+
+
+def test_requests_of_a_tiny_axis_spread_over_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "ROWS_PER_BUCKET", 100)
+    requests = spark.range(3000).select("id", (F.col("id") % 30).cast("double").alias("want"))
+    axis = _axis(spark, [0, 10, 20])
+    found = lookup.resolve(axis, requests, "want", "pad", "id")
+    assert found.where("_label <> floor(want / 10) * 10 or _label is null").isEmpty()
+    assert found.count() == 3000
+    keys = axis.labels().select("_pos", F.col("x").alias("_k"))
+    matched = lookup._match(keys, requests.select(F.col("id").alias("_rid"), F.col("want").alias("_k")), 3, True, True)
+    plan = matched._jdf.queryExecution().optimizedPlan().toString()
+    assert "_s" in plan.split("windowspecdefinition(")[1].split(",")[1]
+
+
+def test_repeated_labels(spark):
+    frame = spark.createDataFrame([(0, "a"), (1, "b"), (2, "a")], "_pos long, x string")
+    axis = Axis("x", 3, frame, "str", order=None)
+    assert _scalar(axis, "a", None).size == 2
+    with pytest.raises(KeyError, match="repeat"):
+        _list(axis, ["a"], None)

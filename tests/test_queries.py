@@ -11,7 +11,7 @@ from tessera.plans import contract_jobs, grid_jobs, partition_jobs, station_jobs
 from tessera.plans import grid_sql as G
 from tessera.plans import station_sql as S
 
-from conftest import tables_dir
+from sample_tables import tables_dir
 
 TABLES = ["observations", "stations", "grid_cells", "point_requests", "corrections",
           "variable_specs", "dataset_contracts"]

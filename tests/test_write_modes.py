@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tessera.cube import from_table
+from tessera.cube import any_true, from_table
 from tessera.operators.select import sel
 from tessera.sources import storage
 from tessera.sources.read import read_cube
@@ -133,3 +133,48 @@ def test_store_addressed_by_uri_round_trips(spark, scratch):
     uri = "file://" + os.path.join(scratch, "u.zarr")
     write_cube(_cube(spark, range(3)), uri, chunks={"t": 2, "x": -1})
     assert _values(spark, uri, "a") == [(t, x, float(t * 10 + x)) for t in range(3) for x in range(2)]
+
+
+def _line(spark, labels, values):
+    return from_table(spark.createDataFrame(list(zip(labels, values, strict=True)), "t long, v double"), ["t"], ["v"])
+
+
+def _cells(spark, store):
+    return {r["t"]: r["v"] for r in read_cube(spark, store).to_df(dense=True).collect()}
+
+
+def test_tables_with_bad_keys_are_refused(spark):
+    with pytest.raises(ValueError, match="1 rows lack a label and 1 label"):
+        _line(spark, [1, 1, None], [1.0, 2.0, 3.0])
+
+
+def test_an_unfinished_append_leaves_no_values_behind(spark, scratch):
+    store = f"{scratch}/s"
+    write_cube(_line(spark, [0, 1], [1.0, 2.0]), store, chunks={"t": 2})
+    before = {p: open(p, "rb").read() for p in (f"{store}/zarr.json", f"{store}/t/zarr.json", f"{store}/v/zarr.json")}
+    write_cube(_line(spark, [2, 3], [8.0, 9.0]), store, mode="a-", append_dim="t")
+    for path, data in before.items():  # as if the append had stopped before it wrote these
+        with open(path, "wb") as file:
+            file.write(data)
+    write_cube(_line(spark, [4, 5], [None, None]), store, mode="a-", append_dim="t")
+    assert _cells(spark, store) == {0: 1.0, 1: 2.0, 4: None, 5: None}
+
+
+def test_upsert_brings_its_labels_and_modify_refuses_others(spark, scratch):
+    store = f"{scratch}/s"
+    write_cube(_line(spark, [1, 2], [1.0, 2.0]), store)
+    with pytest.raises(ValueError, match="labels of dimension 't' differ"):
+        write_cube(_line(spark, [7, 8], [3.0, 4.0]), store, mode="r+")
+    write_cube(_line(spark, [1, 2], [5.0, 6.0]), store, mode="r+")
+    assert _cells(spark, store) == {1: 5.0, 2: 6.0}
+    write_cube(_line(spark, [7, 8], [3.0, 4.0]), store, mode="a")
+    assert _cells(spark, store) == {7: 3.0, 8: 4.0}
+
+
+def test_variables_of_a_table_are_written_without_joins(spark, scratch, monkeypatch):
+    from tessera.sources import write
+    plans = []
+    monkeypatch.setattr(write, "any_true", lambda conds: plans.append(len(conds)) or any_true(conds))
+    rows = spark.createDataFrame([(0, 1.0, 2.0, 3.0)], "t long, a double, b double, c double")
+    write_cube(from_table(rows, ["t"], ["a", "b", "c"]), f"{scratch}/s")
+    assert sorted(plans) == [1, 3]  # one job for the labels, one for all variables
