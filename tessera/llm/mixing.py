@@ -30,8 +30,8 @@ def tempered_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
     """Target shares proportional to the present ones raised to ``power``: 1 keeps them, 0
     makes all values of the margin equal."""
     now = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("p"))
-    whole = now.agg(F.sum("p").alias("whole"))
-    return now.join(F.broadcast(whole)).select(margin, (F.col("p") / F.col("whole")).alias("share"))
+    whole = now.agg(F.sum("p")).first()[0] or 1.0
+    return now.select(margin, (F.col("p") / whole).alias("share"))
 
 
 def rake(cells: DataFrame, targets: Mapping[str, DataFrame], passes: int = 5,
