@@ -11,7 +11,7 @@ Modes:
 
 ``w``   overwrite: the node is built in a staging folder and swapped in when complete,
         so a store read lazily by the same job is not destroyed before its replacement
-        exists. The replaced content is kept beside it as ``<name>.replaced-<id>``.
+        exists. The replaced content is kept beside it as ``.<name>.replaced-<id>``.
 ``w-``  create: fails if the target exists.
 ``a``   override variables that exist and create those that do not; other variables
         are kept. Shared dimensions must have equal sizes and take the incoming labels.
@@ -29,7 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -281,8 +281,7 @@ def _staging(fs, node: str, kind: str) -> str:
 
 def _replaced_dir(fs, node: str) -> str:
     parent, name = node.rsplit("/", 1)
-    path = storage.join(parent, f"{name}.replaced-{uuid.uuid4().hex[:12]}")
-    return path
+    return storage.join(parent, f".{name}.replaced-{uuid.uuid4().hex[:12]}")
 
 
 def _finish_group(fs, node: str, metas: dict[str, dict], attrs: dict, consolidated: bool):
@@ -324,22 +323,11 @@ def _write_new(cube, fs, root, node, group, consolidated, chunks, limit) -> dict
 
 
 def _move_children_aside(fs, node: str) -> None:
-    """Replaced arrays and documents of ``node`` move to a sibling folder; sub-groups
-    (other nodes of the same store) stay."""
-    aside = None
+    """All that is in ``node``, sub-groups included, moves to a hidden sibling folder."""
+    aside = _replaced_dir(fs, node)
+    fs.create_dir(aside, recursive=True)
     for info in fs.get_file_info(FileSelector(node, recursive=False)):
-        name = info.base_name
-        child = storage.join(node, name)
-        is_group = False
-        if info.type == FileType.Directory:
-            doc = storage.read_json(fs, storage.join(child, zf.ZARR_JSON)) or {}
-            is_group = doc.get("node_type") == "group"
-        if is_group:
-            continue
-        if aside is None:
-            aside = _replaced_dir(fs, node)
-            fs.create_dir(aside, recursive=True)
-        fs.move(child, storage.join(aside, name))
+        fs.move(info.path, storage.join(aside, info.base_name))
 
 
 def _move_into(fs, stage: str, node: str) -> None:

@@ -178,3 +178,14 @@ def test_variables_of_a_table_are_written_without_joins(spark, scratch, monkeypa
     rows = spark.createDataFrame([(0, 1.0, 2.0, 3.0)], "t long, a double, b double, c double")
     write_cube(from_table(rows, ["t"], ["a", "b", "c"]), f"{scratch}/s")
     assert sorted(plans) == [1, 3]  # one job for the labels, one for all variables
+
+
+def test_overwriting_leaves_nothing_else_and_no_second_partition(spark, scratch):
+    from tessera.sources.partitions import complete_keys
+    store = f"{scratch}/base/k1"
+    write_cube(_line(spark, [1, 2], [1.0, 2.0]), store)
+    write_cube(_line(spark, [1, 2], [1.0, 2.0]), store, group="more")
+    write_cube(_line(spark, [3], [4.0]), store)
+    assert sorted(n for n in os.listdir(store)) == ["t", "v", "zarr.json"]
+    assert complete_keys(f"{scratch}/base") == {"k1"}
+    assert _cells(spark, store) == {3: 4.0}
