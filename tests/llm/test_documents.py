@@ -7,6 +7,7 @@ import pytest
 from odd_rows import SCHEMA, documents, prose
 from pyspark.sql import functions as F
 
+from tessera.llm import mixing
 from tessera.llm.fingerprints import fingerprint, likeness
 from tessera.llm.graph import components
 from tessera.llm.jaccard_join import near_duplicates
@@ -164,6 +165,34 @@ def test_mixing_meets_its_targets(spark):
     assert again.exceptAll(found.select("doc_id")).isEmpty()
 
 
+@pytest.mark.parametrize("small", [0, 50_000])
+def test_raking_meets_a_target_far_from_the_present_share(spark, monkeypatch, small):
+    monkeypatch.setattr(mixing, "_SMALL", small)
+    cells = spark.createDataFrame(
+        [("web", "en", "prose", 90_000), ("web", "fr", "prose", 9_000), ("rare", "en", "prose", 900),
+         ("rare", "fr", "legal", 100), ("none", "en", "prose", 0)],
+        "source string, lang string, topic string, tokens long")
+    targets = {"source": {"web": 0.8, "rare": 0.2}, "lang": {"en": 0.7, "fr": 0.3}}
+    frames = {m: spark.createDataFrame(list(t.items()), f"{m} string, share double") for m, t in targets.items()}
+    found = mixing.rake(cells, frames).collect()
+    total = sum(r["tokens"] * r["ratio"] for r in found)
+    for margin, target in targets.items():
+        for value, share in target.items():
+            got = sum(r["tokens"] * r["ratio"] for r in found if r[margin] == value) / total
+            assert got == pytest.approx(share, rel=0.011)
+
+
+def test_raking_refuses_targets_that_cannot_be_met(spark):
+    cells = spark.createDataFrame([("web", "prose", 900), ("rare", "prose", 50), ("rare", "legal", 50)],
+                                  "source string, topic string, tokens long")
+    source = spark.createDataFrame([("web", 0.8), ("rare", 0.2)], "source string, share double")
+    # All legal texts are from the rare source, so they can't be more than it.
+    for value, reason in (("legal", "contradict"), ("listing", "listing")):
+        topic = spark.createDataFrame([(value, 0.5), ("prose", 0.5)], "topic string, share double")
+        with pytest.raises(mixing.UnmetTargetsError, match=reason):
+            mixing.rake(cells, {"source": source, "topic": topic})
+
+
 def test_mixing_of_odd_rows(docs):
     found = sample_to_targets(docs)
     assert found.count() == docs.count()
