@@ -73,27 +73,27 @@ def vote(text: str | None) -> list[int]:
 
 
 def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, passes: int = 200,
-                        false_alarms: float = 0.0005) -> tuple[np.ndarray, np.ndarray]:
+                        false_alarms: float = 0.0005, prior_rows: float = 3000.0) -> tuple[np.ndarray, np.ndarray]:
     """How often each labeller casts each vote on bad and on good texts, and the chance of
     good for each pattern.
 
     Labellers are taken as independent given the truth. Silence counts as a vote: a labeller
     that speaks up against bad texts only tells something by its silence too. The estimate
-    starts from the belief that one vote of bad outweighs any number of votes for good, as
-    most kinds of junk alarm one labeller alone. No labeller is taken to call more than
-    ``false_alarms`` of the good texts bad; without that bound a rare kind of junk, which only
-    one or two labellers see, would count as their error. The first result is indexed by labeller,
-    class (bad, good) and vote (bad, silent, good).
+    starts from the belief that two votes of bad outweigh any number of votes for good, while
+    a single one may be a mistake. How many good texts a labeller calls bad is
+    estimated too, so a clean source that one labeller misjudges counts as its error.
+    ``prior_rows`` good texts with a share of ``false_alarms`` are added to the count, so that
+    a few texts of a rare kind of junk don't count as errors; many texts outweigh them. The first result is indexed by labeller, class
+    (bad, good) and vote (bad, silent, good).
     """
-    good = np.where((patterns == -1).any(1), 0.1, 0.9)
+    good = np.where((patterns == -1).sum(1) > 1, 0.1, 0.9)
     votes = patterns[:, :, None] == np.array([-1, 0, 1])
     table = np.zeros((patterns.shape[1], 2, 3))
     for _ in range(passes):
         for c, weight in enumerate((counts * (1 - good), counts * good)):
             table[:, c] = np.einsum("p,plv->lv", weight, votes) + 0.5
-        share = table / table.sum(2, keepdims=True)
-        share[:, 1, 0] = np.minimum(share[:, 1, 0], false_alarms)
-        share = np.log(share)
+        table[:, 1] += prior_rows * np.array([false_alarms, 0, 1 - false_alarms])
+        share = np.log(table / table.sum(2, keepdims=True))
         z = (np.log((counts @ good + 1) / (counts @ (1 - good) + 1))
              + np.einsum("plv,lv->p", votes, share[:, 1] - share[:, 0]))
         new = 1 / (1 + np.exp(-np.clip(z, -500, 500)))

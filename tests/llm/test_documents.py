@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from odd_rows import SCHEMA, documents, prose
 from pyspark.sql import functions as F
@@ -124,11 +125,20 @@ def test_labeller_accuracies_are_found_without_labels():
         good = rng.random() < 0.8
         counts[tuple((1 if good else -1) if rng.random() < p or good else 1 for p in right)] += 1
     patterns = list(counts)
-    import numpy as np
     table, _ = estimate_accuracies(np.array(patterns), np.array([counts[p] for p in patterns], float))
     assert all(abs(table[k, 0, 0] - p) < 0.05 for k, p in enumerate(right))
 
 
+@pytest.mark.parametrize("clean", [200, 1000, 5000])
+def test_a_clean_source_that_one_labeller_always_calls_bad_stays_good(clean):
+    # Made-up counts: prose, two kinds of junk that several labellers see, and a source of lists.
+    votes = {(1, 1, 1, 1, 1, 1, 1): 9000, (-1, 1, 1, -1, 1, 1, -1): 350, (-1, -1, 1, 1, 0, 1, -1): 250,
+             (1, 1, -1, 1, -1, 1, 1): 100, (1, 1, -1, 1, -1, -1, 1): 50, (1, 1, 1, 1, 1, -1, 1): clean}
+    _, good = estimate_accuracies(np.array(list(votes)), np.array(list(votes.values()), float))
+    assert (good > 0.9).tolist() == [True, False, False, False, False, True]
+    assert (good[1:5] < 0.1).all()
+
+
 def test_quality_parts_prose_from_junk(spark):
     rng = random.Random(5)
     good = [(i, prose(rng, "en", 80), 1) for i in range(150)]
