@@ -84,9 +84,14 @@ def word_shingles(text: str | None, width: int = 5) -> np.ndarray:
     """Sorted distinct 64-bit hashes of every run of ``width`` words, white space folded.
 
     A text of fewer words has one shingle made of all of them; a null or blank text has
-    none. Each window is hashed in constant time as a difference of running sums.
+    none.
     """
-    data = " ".join((text or "").split()).encode("utf-8", "replace")
+    return shingle_hashes(" ".join((text or "").split()).encode("utf-8", "replace"), width)
+
+
+def shingle_hashes(data: bytes, width: int) -> np.ndarray:
+    """Like :func:`word_shingles`, for words that are parted by one blank each. Each window is
+    hashed in constant time as a difference of running sums."""
     if not data:
         return np.zeros(0, np.uint64)
     raw = np.frombuffer(data, np.uint8)
