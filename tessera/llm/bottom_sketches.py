@@ -7,9 +7,10 @@ lists: single shingles of common words are in every other text, runs of them are
 
 * Every set of a list is compared with one pivot of that list, never with all others. An
   estimate from the sketch of the union drops unlike pairs, and full sets confirm the rest.
-* Lists whose sets are then all connected are done; those are nearly all, however long. In
-  the others, the sets outside the pivot's component are compared with the whole list, in
-  blocks of bounded size.
+* Lists whose sets are then all connected are done, however long. In the others, one member
+  of each component is compared with one of the largest component.
+* What is left are sets that are near a group but not in it. They are compared with the whole
+  list, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -112,6 +113,11 @@ def _estimate(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(union, both)) / F.size(union)
 
 
+def _doubt(similarity: float) -> float:
+    """How far an estimate may lie from the truth: four standard errors."""
+    return 4 * math.sqrt(similarity * (1 - similarity) / KEEP)
+
+
 def _unsigned(x: Column) -> Column:
     return F.pmod(x.cast("long"), F.lit(1 << 32))
 
@@ -131,34 +137,52 @@ def _confirm(similarity: float):
     return run
 
 
-def _compare_blocks(least: float):
-    """Pairs of a block of strangers and another block whose sketches allow for a link."""
+def _compare_blocks(least: float, sure: tuple[float, float]):
+    """Pairs of a stranger and another set of its tile whose sketches allow for a link. Where a
+    link is beyond doubt, one for each component is enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs: list[tuple[int, int]] = []
             for row in batch.column("sets").to_pylist():
-                rows = sorted(row, key=lambda s: s["set_id"])
-                ids = np.array([s["set_id"] for s in rows])
-                labels = np.array([s["label"] for s in rows])
-                sizes = np.array([len(s["sketch"]) for s in rows])
-                values = np.concatenate([s["sketch"] for s in rows]).astype(np.int64)
+                ids = np.array([s["set_id"] for s in row])
+                labels = np.array([s["label"] for s in row])
+                sketches = [np.array(s["sketch"], np.int32).view(np.uint32) for s in row]
+                sizes = np.array([len(s) for s in sketches])
                 starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-                for i in np.flatnonzero([s["stranger"] for s in rows]):
-                    own = values[starts[i]:starts[i] + sizes[i]]
-                    shared = np.add.reduceat(np.isin(values, own), starts)
-                    hit = (shared >= least * np.minimum(np.maximum(sizes, sizes[i]), KEEP)) & (labels != labels[i])
+                values = np.concatenate(sketches)
+                # A sketch knows all members of its set up to here.
+                known = np.where(sizes < KEEP, np.iinfo(np.uint32).max, values[starts + sizes - 1])
+                for i in np.flatnonzero([s["stranger"] for s in row]):
+                    own = sketches[i]
+                    shared = np.add.reduceat(np.isin(values, own).astype(np.int64), starts)
+                    others = np.add.reduceat((values <= known[i]).astype(np.int64), starts)
+                    union = np.searchsorted(own, known, "right") + others - shared
+                    alike = np.where(labels == labels[i], 0, shared / np.maximum(union, 1))
+                    clear = np.where((sizes < KEEP) & (sizes[i] < KEEP), alike >= sure[0], alike >= sure[1])
+                    _, one = np.unique(np.where(clear, labels, labels[i]), return_index=True)
+                    hit = (alike >= least) & ~clear & ~((sizes < KEEP) & (sizes[i] < KEEP))
+                    hit[one] |= clear[one]
                     pairs += [(min(ids[i], o), max(ids[i], o)) for o in ids[hit]]
             yield pa.record_batch([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
     return run
 
 
-def _left_apart(lists: DataFrame, labels: DataFrame, sets: DataFrame, least: float, size: int) -> DataFrame:
+def _open_lists(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """The lists whose sets lie in several components, by list and component: its sets' number and
+    one of them (``own``), and the same of the list's largest component (``main``, ``hub``)."""
+    named = lists.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    parts = named.groupBy("key", "label").agg(F.count("*").alias("n"), F.min_by(
+        "set_id", F.xxhash64("set_id", F.lit(9))).alias("own"))
+    mains = parts.groupBy("key").agg(F.max_by(F.struct(F.col("label").alias("main"), F.col("own").alias("hub")), F.struct(
+        "n", "label")).alias("m"), F.count("*").alias("parts")).where("parts > 1").select("key", "m.*")
+    return parts.join(mains, "key")
+
+
+def _left_apart(lists: DataFrame, labels: DataFrame, sets: DataFrame, similarity: float, size: int) -> DataFrame:
     """Pairs that may be similar and lie in different components of ``labels``, out of all lists
     that hold such pairs."""
     named = lists.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    open_lists = named.groupBy("key").agg(
-        F.min_by("label", "set_id").alias("main"), F.min("label").alias("low"), F.max("label").alias("high"),
-        F.count("*").alias("n")).where("low <> high").drop("low", "high")
+    open_lists = _open_lists(lists, labels).select("key", "main").distinct()
     at = kept(named.join(open_lists, "key").withColumn("stranger", F.col("label") != F.col("main")), "open-lists")
     counts = at.groupBy("key").agg(F.ceil(F.count_if("stranger") / size).cast("int").alias("odd"),
                                    F.ceil(F.count_if(~F.col("stranger")) / size).cast("int").alias("even"))
@@ -178,9 +202,11 @@ def _left_apart(lists: DataFrame, labels: DataFrame, sets: DataFrame, least: flo
              # Lists of the same sets are compared once.
              .select("m").distinct().select(F.xxhash64("m").alias("tile"), F.explode("m").alias("m"))
              .select("tile", "m.*"))
+    doubt = _doubt(similarity)
     return (tiles.join(sets.select("set_id", "sketch"), "set_id")
             .groupBy("tile").agg(F.collect_list(F.struct("set_id", "label", "stranger", "sketch")).alias("sets"))
-            .select("sets").mapInArrow(_compare_blocks(least), "a long, b long").distinct())
+            .select("sets").mapInArrow(_compare_blocks(similarity - doubt, (similarity, similarity + doubt)),
+                                       "a long, b long").distinct())
 
 
 def near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, block: int = 128) -> DataFrame:
@@ -202,16 +228,16 @@ def near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, block:
     sets = kept(known.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"),
         F.first("sketch").alias("sketch")), "sketched-sets")
-    least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / KEEP)
-
     entries = sets.select("set_id", F.explode(_run_keys(similarity)).alias("key"))
     shared = kept(entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-runs")
     lists = kept(_likely_in(entries, shared, "key").join(shared, "key"), "lists")
     pivots = lists.groupBy("key").agg(F.min("set_id").alias("a"))
     pairs = lists.join(pivots, "key").where("set_id <> a").select("a", F.col("set_id").alias("b")).distinct()
     one, two = (sets.select(F.col("set_id").alias(end), F.col("sketch").alias(f"sketch_{end}")) for end in "ab")
-    likely = (pairs.join(one, "a").join(two, "b")
-              .where(_estimate(F.col("sketch_a"), F.col("sketch_b")) >= least).select("a", "b"))
+
+    def likely(found: DataFrame) -> DataFrame:
+        return found.join(one, "a").join(two, "b").where(_estimate(
+            F.col("sketch_a"), F.col("sketch_b")) >= similarity - _doubt(similarity)).select("a", "b")
 
     def confirmed(found: DataFrame) -> DataFrame:
         found = kept(found, "likely-pairs")
@@ -226,11 +252,16 @@ def near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, block:
         return kept(found.join(ends[0], "a").join(ends[1], "b").select("a", "b", "one", "two")
                     .mapInArrow(_confirm(similarity), "a long, b long").distinct(), "links")
 
-    links = confirmed(likely)
-    labels = kept(components(links, "a", "b").withColumnRenamed("node", "set_id"), "components")
-    late = _left_apart(lists, labels, sets, least, block)
-    links = links.unionByName(confirmed(late))
-    labels = components(links, "a", "b").withColumnRenamed("node", "set_id")
+    def connected(found: DataFrame) -> DataFrame:
+        return kept(components(found, "a", "b").withColumnRenamed("node", "set_id"), "components")
+
+    links = confirmed(likely(pairs))
+    # A pivot may be unlike all others of its list; then the components meet through members.
+    meetings = _open_lists(lists, connected(links)).where("label <> main").select(
+        F.least("own", "hub").alias("a"), F.greatest("own", "hub").alias("b")).distinct()
+    links = links.unionByName(confirmed(likely(meetings)))
+    links = links.unionByName(confirmed(_left_apart(lists, connected(links), sets, similarity, block)))
+    labels = connected(links)
     named = sets.select("set_id", "first_doc").join(labels, "set_id", "left").withColumn(
         "label", F.coalesce("label", "set_id"))
     firsts = named.groupBy("label").agg(F.min("first_doc").alias("component_id"))
