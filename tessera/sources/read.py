@@ -24,7 +24,7 @@ from tessera.cube import Axis, Cube, Variable, pos_col
 from tessera.functions import dtypes
 from tessera.functions.encoding import decode_time, decode_values, decoded_dtype, is_time_units
 from tessera.operators.select import apply_selections, resolve_indexers
-from tessera.sources import storage
+from tessera.sources import manifest, storage
 from tessera.sources import zarr_format as zf
 from tessera.shipping import ship
 
@@ -40,19 +40,20 @@ def node_metadata(fs, node: str) -> tuple[dict, dict[str, dict]]:
     if doc.get("node_type") == "array":
         raise ValueError(f"{node} is an array, not a group")
     consolidated = doc.get("consolidated_metadata")
-    arrays = {}
     if consolidated and consolidated.get("metadata") is not None:
-        for name, meta in consolidated["metadata"].items():
-            if "/" not in name and meta.get("node_type") == "array":
-                arrays[name] = meta
-        return doc, arrays
+        return doc, manifest.load(fs, node, doc, {
+            name: meta for name, meta in consolidated["metadata"].items()
+            if "/" not in name and meta.get("node_type") == "array"})
+    if manifest.NAMED in doc:
+        return doc, manifest.load(fs, node, doc, None)
+    arrays = {}
     for name in storage.list_dirs(fs, node):
         if name.startswith("."):
             continue
         meta = storage.read_json(fs, storage.join(node, name, zf.ZARR_JSON))
         if meta is not None and meta.get("node_type") == "array":
             arrays[name] = meta
-    return doc, arrays
+    return doc, manifest.load(fs, node, doc, arrays)
 
 
 def _node_metadata_v2(fs, node: str) -> tuple[dict, dict[str, dict]]:
@@ -84,16 +85,6 @@ def _arrow_type(dtype: str) -> pa.DataType:
             "str": pa.string()}[dtype]
 
 
-def _missing(values: np.ndarray, dtype: str, fill) -> np.ndarray:
-    if dtype.startswith("float"):
-        return np.isnan(values)
-    if dtype == "str":
-        return values == ("" if fill is None else fill)
-    if dtype == "bool" or fill is None:
-        return np.zeros(values.shape, dtype=bool)
-    return values == fill
-
-
 def _block_reader(fs, node: str, dims: tuple[str, ...], shape: tuple[int, ...],
                   block: tuple[int, ...], specs: list[dict], emit_all: bool):
     """mapInArrow function: block ids in, cell rows out. ``fs`` is the store's file
@@ -102,16 +93,14 @@ def _block_reader(fs, node: str, dims: tuple[str, ...], shape: tuple[int, ...],
 
     def run(batches):
         cache: dict[str, OrderedDict] = {s["name"]: OrderedDict() for s in specs}
+        files = {s["name"]: manifest.Chunks(fs, node, s["name"], s["meta"]) for s in specs}
 
         def chunk(spec, index):
             held = cache[spec["name"]]
             if index in held:
                 held.move_to_end(index)
                 return held[index]
-            raw = storage.read_bytes(fs, storage.join(node, spec["name"],
-                                                      zf.chunk_key(spec["meta"], index)))
-            arr = None if raw is None else zf.decode_chunk(raw, spec["meta"])
-            held[index] = arr
+            held[index] = arr = files[spec["name"]].read(index)
             if len(held) > 2:
                 held.popitem(last=False)
             return arr
@@ -134,6 +123,7 @@ def _block_reader(fs, node: str, dims: tuple[str, ...], shape: tuple[int, ...],
                     dtype, fill, cs = spec["dtype"], spec["fill"], spec["chunks"]
                     np_dtype = object if dtype == "str" else np.dtype(dtype)
                     out = np.full(extent, fill if fill is not None else 0, dtype=np_dtype)
+                    there = np.zeros(extent, dtype=bool)
                     first = [l // c for l, c in zip(lo, cs)]
                     last = [(h - 1) // c for h, c in zip(hi, cs)]
                     for cidx in np.ndindex(*[b - a + 1 for a, b in zip(first, last)]):
@@ -148,8 +138,9 @@ def _block_reader(fs, node: str, dims: tuple[str, ...], shape: tuple[int, ...],
                             b = min(hi[d], c0 + cs[d])
                             src.append(slice(a - c0, b - c0))
                             dst.append(slice(a - lo[d], b - lo[d]))
-                        out[tuple(dst)] = data[tuple(src)]
-                    miss = _missing(out, dtype, fill)
+                        out[tuple(dst)] = data[0][tuple(src)]
+                        there[tuple(dst)] = data[1][tuple(src)]
+                    miss = ~there
                     values[spec["name"]] = (out, miss)
                     present |= ~miss
                 if emit_all:
@@ -343,6 +334,8 @@ def read_cube(spark: SparkSession, path: str, *, group: str | None = None,
     """
     fs, root = storage.resolve(path)
     node = storage.join(root, group) if group else root
+    if group and not manifest.is_present(fs, root, group):
+        raise FileNotFoundError(f"no group {group!r} in {root}")
     doc, arrays = node_metadata(fs, node)
     coord_names: set[str] = set()
     for meta in arrays.values():
@@ -391,8 +384,8 @@ def read_cube(spark: SparkSession, path: str, *, group: str | None = None,
         meta = arrays.get(cname)
         if meta is None or zf.dims_of(meta) != () or meta["shape"]:
             continue
-        raw = storage.read_bytes(fs, storage.join(node, cname, zf.chunk_key(meta, ())))
-        value = zf.fill_value(meta) if raw is None else zf.decode_chunk(raw, meta).reshape(())[()]
+        held = manifest.Chunks(fs, node, cname, meta).read(())
+        value = zf.fill_value(meta) if held is None else held[0].reshape(())[()]
         value = value.item() if isinstance(value, np.generic) else value
         units = meta.get("attributes", {}).get("units")
         dtype = zf.stored_dtype(meta)

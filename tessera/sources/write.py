@@ -9,27 +9,28 @@ missing). The driver writes the small metadata documents after the jobs succeed.
 
 Modes:
 
-``w``   overwrite: the node is built in a staging folder and swapped in when complete,
-        so a store read lazily by the same job is not destroyed before its replacement
-        exists. The replaced content is kept beside it as ``.<name>.replaced-<id>``.
+``w``   overwrite: the store then holds the new arrays and nothing else. A store read lazily by
+        the same job is not disturbed, since no file of it is touched.
 ``w-``  create: fails if the target exists.
 ``a``   override variables that exist and create those that do not; other variables
         are kept. Shared dimensions must have equal sizes and take the incoming labels.
 ``a-``  append along ``append_dim``; without it, acts as ``a``. Only the last partial
-        chunk and new chunks are written, and the metadata grows last.
+        chunk and new chunks are written.
 ``r+``  modify values only: variables, dimensions and labels must match the store; the
-        metadata documents are left byte for byte.
+        metadata documents are left byte for byte. :func:`modify_cells` does the same for a
+        few cells and rewrites only the chunks that hold them.
+
+Each write becomes visible at once, by one document (see :mod:`tessera.sources.manifest`). A write
+that stops before leaves the store as it was.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +39,11 @@ from tessera.functions import dtypes
 from tessera.functions.chunking import (DEFAULT_BLOCK_SIZE_LIMIT, balanced_chunk_shape,
                                         explicit_chunk_shape)
 from tessera.functions.encoding import TIME_UNITS, encode_time
-from tessera.sources import storage
+from tessera.sources import manifest, storage
 from tessera.sources import zarr_format as zf
 from tessera.shipping import ship
 
+_DONE = "chunks long, cells long, masked array<string>"
 MODES = ("w", "w-", "a", "a-", "r+")
 
 
@@ -83,7 +85,7 @@ def write_cube(cube: Cube, path: str, *, mode: str = "w", group: str | None = No
     check_mode(mode)
     fs, root = storage.resolve(path)
     node = storage.join(root, group) if group else root
-    present = storage.exists(fs, storage.join(node, zf.ZARR_JSON))
+    present = manifest.is_present(fs, root, group)
     if mode == "w-" and present:
         raise FileExistsError(f"a store already exists at {node}")
     if mode == "r+" and not present:
@@ -165,47 +167,38 @@ def _plan_arrays(cube: Cube, chunks: dict | None, limit: float,
 
 # -- the chunk job ------------------------------------------------------------------------
 
-def write_chunk_arrays(fs, table: pa.Table, index: tuple[int, ...],
-                       chunk_shape: tuple[int, ...], specs: list[dict],
-                       merge_below: tuple[int, int] | None = None) -> int:
+def write_chunk_arrays(fs, table: pa.Table, index: tuple[int, ...], chunk_shape: tuple[int, ...],
+                       specs: list[dict], merge_below: tuple[int, int] | None = None) -> tuple[int, list[str]]:
     """Write one chunk of each array in ``specs`` from the cells in ``table`` (columns
-    ``_o``, the flat offset inside the chunk, and one column per array). Missing cells take
-    the fill value; an array with no value in the chunk gets no file unless an existing
-    chunk is merged. Returns the number of files written."""
+    ``_o``, the flat offset inside the chunk, and one column per array). An array with no value
+    in the chunk gets no file unless stored cells are merged, those below a limit along an axis.
+    Returns the number of files written and the arrays that needed a validity mask."""
     n_cells = int(math.prod(chunk_shape)) if chunk_shape else 1
     offsets = table.column("_o").to_numpy()
-    written = 0
+    written, masked = 0, []
     for spec in specs:
-        meta = spec["meta"]
         dtype = spec["dtype"]
-        path = storage.join(spec["dir"], zf.chunk_key(meta, index))
-        base = None
-        if merge_below is not None:
-            old = storage.read_bytes(fs, path)
-            if old is not None:
-                base = zf.decode_chunk(old, meta).copy()
-                axis_i, limit = merge_below
-                start = index[axis_i] * chunk_shape[axis_i]
-                keep = np.arange(chunk_shape[axis_i]) + start < limit
-                sl = [slice(None)] * len(chunk_shape)
-                sl[axis_i] = ~keep
-                base[tuple(sl)] = spec["fill"]
-                base = base.ravel()
-        column = table.column(spec["name"])
-        valid = column.is_valid().to_numpy(zero_copy_only=False)
-        if base is None:
-            if not valid.any():
-                continue
-            np_dtype = object if dtype == "str" else np.dtype(dtype)
-            base = np.full(n_cells, spec["fill"], dtype=np_dtype)
-        if dtype == "str":
-            values = np.array(column.to_pylist(), dtype=object)
+        held = spec["old"].read(index) if merge_below is not None else None
+        if held is not None:
+            axis, limit = merge_below
+            keep = np.arange(chunk_shape[axis]) + index[axis] * chunk_shape[axis] < limit
+            keep = keep.reshape([-1 if i == axis else 1 for i in range(len(chunk_shape))])
+            values, valid = held[0].copy().ravel(), (held[1] & keep).ravel()
         else:
-            values = column.fill_null(spec["fill"]).to_numpy(zero_copy_only=False)
-        base[offsets[valid]] = values[valid]
-        storage.write_bytes(fs, path, zf.encode_chunk(base.reshape(chunk_shape), dtype))
+            values = np.full(n_cells, spec["fill"], dtype=object if dtype == "str" else np.dtype(dtype))
+            valid = np.zeros(n_cells, bool)
+        column = table.column(spec["name"])
+        given = column.is_valid().to_numpy(zero_copy_only=False)
+        if held is None and not given.any():
+            continue
+        new = (np.array(column.to_pylist(), dtype=object) if dtype == "str"
+               else column.fill_null(spec["fill"]).to_numpy(zero_copy_only=False))
+        values[offsets[given]] = new[given]
+        valid[offsets] = given
+        if manifest.write_chunk(fs, spec["dir"], spec["meta"], index, values.reshape(chunk_shape), valid.reshape(chunk_shape)):
+            masked.append(spec["name"])
         written += 1
-    return written
+    return written, masked
 
 
 def _chunk_writer(fs, specs: list[dict], dims: tuple[str, ...],
@@ -215,22 +208,23 @@ def _chunk_writer(fs, specs: list[dict], dims: tuple[str, ...],
 
     def write_group(table: pa.Table) -> pa.Table:
         index = tuple(int(table.column(f"_c_{d}")[0].as_py()) for d in dims)
-        written = write_chunk_arrays(fs, table, index, chunk_shape, specs, merge_below)
-        return pa.table({"chunks": pa.array([written], pa.int64()),
-                         "cells": pa.array([table.num_rows], pa.int64())})
+        written, masked = write_chunk_arrays(fs, table, index, chunk_shape, specs, merge_below)
+        return pa.table({"chunks": pa.array([written], pa.int64()), "cells": pa.array([table.num_rows], pa.int64()),
+                         "masked": pa.array([masked], pa.list_(pa.string()))})
 
     return write_group
 
 
 def _run_chunk_job(arrays: list[_Array], dirs: dict[str, str], fs,
                    shift: dict[str, int] | None = None,
-                   merge_below: tuple[str, int] | None = None) -> dict:
-    """One scan and one shuffle of each cell table for all its arrays of equal chunk shape."""
+                   merge_below: tuple[str, int] | None = None, old: dict | None = None) -> dict:
+    """One scan and one shuffle of each cell table for all its arrays of equal chunk shape. ``old``
+    reads the stored chunks that are merged."""
     groups: dict[tuple, list[_Array]] = {}
     for arr in arrays:
         if arr.frame is not None:
             groups.setdefault((arr.dims, arr.chunks, id(arr.frame)), []).append(arr)
-    totals = {"chunks": 0, "cells": 0}
+    totals = {"chunks": 0, "cells": 0, "masked": set()}
     for (dims, chunk_shape, _), members in groups.items():
         ship(members[0].frame.sparkSession)
         frame = members[0].frame.select(*(pos_col(d) for d in dims), *(a.column for a in members))
@@ -245,50 +239,48 @@ def _run_chunk_job(arrays: list[_Array], dirs: dict[str, str], fs,
             stride *= chunk_shape[i]
         frame = frame.select(*cols, offset.alias("_o"), *[a.name for a in members])
         specs = [{"name": a.name, "dtype": a.dtype, "fill": a.fill, "meta": a.meta(),
-                  "dir": dirs[a.name]} for a in members]
+                  "dir": dirs[a.name], "old": (old or {}).get(a.name)} for a in members]
         merge = None
         if merge_below is not None and merge_below[0] in dims:
             merge = (dims.index(merge_below[0]), merge_below[1])
         func = _chunk_writer(fs, specs, dims, chunk_shape, merge)
         keys = [f"_c_{d}" for d in dims]
         if keys:
-            done = frame.groupBy(*keys).applyInArrow(func, "chunks long, cells long")
+            done = frame.groupBy(*keys).applyInArrow(func, _DONE)
         else:
             done = frame.groupBy(F.lit(0).alias("_c")).applyInArrow(
-                lambda t: func(t), "chunks long, cells long")
-        row = done.agg(F.sum("chunks").alias("chunks"), F.sum("cells").alias("cells")).first()
+                lambda t: func(t), _DONE)
+        row = done.agg(F.sum("chunks").alias("chunks"), F.sum("cells").alias("cells"),
+                       F.array_distinct(F.flatten(F.collect_set("masked"))).alias("masked")).first()
         totals["chunks"] += int(row["chunks"] or 0)
         totals["cells"] += int(row["cells"] or 0)
+        totals["masked"] |= set(row["masked"] or [])
     return totals
 
 
 def _write_scalar(fs, arr: _Array, directory: str) -> None:
     np_dtype = object if arr.dtype == "str" else np.dtype(arr.dtype)
     value = arr.fill if arr.scalar is None else arr.scalar
-    data = np.array(value, dtype=np_dtype).reshape(())
-    storage.write_bytes(fs, storage.join(directory, zf.chunk_key(arr.meta(), ())),
-                        zf.encode_chunk(data, arr.dtype))
+    manifest.write_chunk(fs, directory, arr.meta(), (), np.array(value, dtype=np_dtype).reshape(()),
+                         np.array(arr.scalar is not None))
 
 
 # -- modes ------------------------------------------------------------------------------
 
-def _staging(fs, node: str, kind: str) -> str:
-    parent, name = node.rsplit("/", 1)
-    path = storage.join(parent, f".{name}.{kind}-{uuid.uuid4().hex[:12]}")
-    fs.create_dir(path, recursive=True)
-    return path
-
-
-def _replaced_dir(fs, node: str) -> str:
-    parent, name = node.rsplit("/", 1)
-    return storage.join(parent, f".{name}.replaced-{uuid.uuid4().hex[:12]}")
-
-
-def _finish_group(fs, node: str, metas: dict[str, dict], attrs: dict, consolidated: bool):
-    for name, meta in metas.items():
-        storage.write_json(fs, storage.join(node, name, zf.ZARR_JSON), meta)
-    storage.write_json(fs, storage.join(node, zf.ZARR_JSON),
-                       zf.group_meta(attrs, metas if consolidated else None))
+def _write_arrays(fs, node: str, arrays: list[_Array]) -> tuple[dict[str, dict], dict]:
+    """Write whole arrays beside what the node holds, each to a folder without any files yet.
+    Returns their documents with the placement, and totals."""
+    version = manifest.new_version()
+    folders = {a.name: storage.join(version, a.name) if storage.exists(fs, storage.join(node, a.name)) else a.name
+               for a in arrays}
+    dirs = {n: storage.join(node, f) for n, f in folders.items()}
+    totals = _run_chunk_job(arrays, dirs, fs)
+    for arr in arrays:
+        if arr.frame is None:
+            _write_scalar(fs, arr, dirs[arr.name])
+    masked = totals.pop("masked")
+    return {a.name: a.meta() | {manifest.PLACED: {"layers": [{"dir": folders[a.name]}], "masked": a.name in masked}}
+            for a in arrays}, totals
 
 
 def _ensure_parent_groups(fs, root: str, group: str | None) -> None:
@@ -305,43 +297,25 @@ def _ensure_parent_groups(fs, root: str, group: str | None) -> None:
 
 def _write_new(cube, fs, root, node, group, consolidated, chunks, limit) -> dict:
     arrays = _plan_arrays(cube, chunks, limit)
-    stage = _staging(fs, node, "staging")
-    dirs = {a.name: storage.join(stage, a.name) for a in arrays}
-    totals = _run_chunk_job(arrays, dirs, fs)
-    for arr in arrays:
-        if arr.frame is None:
-            _write_scalar(fs, arr, dirs[arr.name])
-    _finish_group(fs, stage, {a.name: a.meta() for a in arrays}, cube.attrs, consolidated)
-    if storage.exists(fs, node):
-        _move_children_aside(fs, node)
-        _move_into(fs, stage, node)
-    else:
-        fs.create_dir(node.rsplit("/", 1)[0], recursive=True)
-        fs.move(stage, node)
+    fresh = not storage.exists(fs, node)
+    metas, totals = _write_arrays(fs, node, arrays)
     _ensure_parent_groups(fs, root, group)
+    manifest.publish(fs, node, cube.attrs, metas, consolidated, fresh=fresh,
+                     epoch=None if fresh else manifest.new_version(), within=manifest.parents(fs, root, group))
     return {"node": node, "arrays": [a.name for a in arrays], **totals}
 
 
-def _move_children_aside(fs, node: str) -> None:
-    """All that is in ``node``, sub-groups included, moves to a hidden sibling folder."""
-    aside = _replaced_dir(fs, node)
-    fs.create_dir(aside, recursive=True)
-    for info in fs.get_file_info(FileSelector(node, recursive=False)):
-        fs.move(info.path, storage.join(aside, info.base_name))
-
-
-def _move_into(fs, stage: str, node: str) -> None:
-    for name in storage.list_dirs(fs, stage):
-        fs.move(storage.join(stage, name), storage.join(node, name))
-    fs.move(storage.join(stage, zf.ZARR_JSON), storage.join(node, zf.ZARR_JSON))
-    fs.delete_dir(stage)  # the now empty staging folder made by this call
-
-
 def _existing(fs, node: str) -> tuple[dict, dict[str, dict]]:
     from tessera.sources.read import node_metadata
     return node_metadata(fs, node)
 
 
+def _republish(fs, node: str, group_doc: dict, metas: dict[str, dict], consolidated: bool) -> None:
+    named = group_doc.get(manifest.NAMED, {})
+    manifest.publish(fs, node, group_doc.get("attributes", {}), metas, consolidated, fresh=False,
+                     epoch=named.get("epoch"), within=named.get("within"))
+
+
 def _stored_sizes(arrays: dict[str, dict]) -> dict[str, int]:
     sizes = {}
     for meta in arrays.values():
@@ -359,33 +333,12 @@ def _check_sizes(cube: Cube, stored: dict[str, int], skip: str | None = None) ->
                              f"the incoming data {cube.sizes[dim]}")
 
 
-def _swap_in(fs, stage: str, node: str, names: list[str]) -> None:
-    aside = None
-    for name in names:
-        target = storage.join(node, name)
-        if storage.exists(fs, target):
-            if aside is None:
-                aside = _replaced_dir(fs, node)
-                fs.create_dir(aside, recursive=True)
-            fs.move(target, storage.join(aside, name))
-        fs.move(storage.join(stage, name), target)
-
-
 def _write_upsert(cube, fs, node, consolidated, chunks, limit) -> dict:
     group_doc, stored = _existing(fs, node)
     _check_sizes(cube, _stored_sizes(stored))
     arrays = _plan_arrays(cube, chunks, limit)
-    stage = _staging(fs, node, "staging")
-    dirs = {a.name: storage.join(stage, a.name) for a in arrays}
-    totals = _run_chunk_job(arrays, dirs, fs)
-    for arr in arrays:
-        if arr.frame is None:
-            _write_scalar(fs, arr, dirs[arr.name])
-        storage.write_json(fs, storage.join(dirs[arr.name], zf.ZARR_JSON), arr.meta())
-    _swap_in(fs, stage, node, [a.name for a in arrays])
-    fs.delete_dir(stage)  # the now empty staging folder made by this call
-    metas = dict(stored)
-    metas.update({a.name: a.meta() for a in arrays})
+    written, totals = _write_arrays(fs, node, arrays)
+    metas = stored | written
     added_coords = [a.name for a in arrays if a.name not in cube.variables
                     and a.name not in stored and (a.dims != (a.name,))]
     if added_coords:  # data variables learn of coordinates added beside them
@@ -395,29 +348,11 @@ def _write_upsert(cube, fs, node, consolidated, chunks, limit) -> dict:
             attrs = dict(meta.get("attributes", {}))
             listed = (attrs.get("coordinates") or "").split()
             attrs["coordinates"] = " ".join(listed + [c for c in added_coords if c not in listed])
-            meta = dict(meta, attributes=attrs)
-            metas[name] = meta
-            storage.write_json(fs, storage.join(node, name, zf.ZARR_JSON), meta)
-    storage.write_json(fs, storage.join(node, zf.ZARR_JSON),
-                       zf.group_meta(group_doc.get("attributes", {}),
-                                     metas if consolidated else None))
+            metas[name] = dict(meta, attributes=attrs)
+    _republish(fs, node, group_doc, metas, consolidated)
     return {"node": node, "arrays": [a.name for a in arrays], **totals}
 
 
-def _blank_stale_chunks(fs, directory: str, arr: _Array, axis: int, size: int) -> None:
-    """Overwrite chunks that an append which never finished left beyond ``size``, so that its
-    values don't appear under the labels of the next one."""
-    first = -(-size // arr.chunks[axis])
-    paths = [storage.join(directory, "c")]
-    for level in range(len(arr.dims)):
-        found = [i.path for p in paths if storage.is_dir(fs, p)
-                 for i in fs.get_file_info(FileSelector(p, recursive=False))]
-        paths = [p for p in found if (name := p.rsplit("/", 1)[1]).isdigit() and (level != axis or int(name) >= first)]
-    blank = np.full(arr.chunks, arr.fill, dtype=object if arr.dtype == "str" else np.dtype(arr.dtype))
-    for path in paths:
-        storage.write_bytes(fs, path, zf.encode_chunk(blank, arr.dtype))
-
-
 def _check_labels(cube: Cube, fs, node: str, stored: dict[str, dict], planned: list[_Array]) -> None:
     """Refuse a cube whose labels differ from the stored ones."""
     from tessera.sources.read import scan_arrays
@@ -458,21 +393,21 @@ def _write_append(cube, fs, node, append_dim) -> dict:
         arr.fill = zf.fill_value(meta)
         arr.attrs = meta.get("attributes", {})
         arrays.append(arr)
-    dirs = {a.name: storage.join(node, a.name) for a in arrays}
-    for arr in arrays:
-        _blank_stale_chunks(fs, dirs[arr.name], arr, arr.dims.index(append_dim), old)
-    totals = _run_chunk_job(arrays, dirs, fs, shift={append_dim: old},
-                            merge_below=(append_dim, old))
+    version = manifest.new_version()
+    totals = _run_chunk_job(arrays, {a.name: storage.join(node, version, a.name) for a in arrays}, fs,
+                            shift={append_dim: old}, merge_below=(append_dim, old),
+                            old={a.name: manifest.Chunks(fs, node, a.name, stored[a.name]) for a in arrays})
+    masked = totals.pop("masked")
     metas = dict(stored)
     for arr in arrays:
-        meta = dict(stored[arr.name])
-        meta["shape"] = list(arr.shape)
-        metas[arr.name] = meta
-        storage.write_json(fs, storage.join(node, arr.name, zf.ZARR_JSON), meta)
-    consolidated = "consolidated_metadata" in group_doc
-    storage.write_json(fs, storage.join(node, zf.ZARR_JSON),
-                       zf.group_meta(group_doc.get("attributes", {}),
-                                     metas if consolidated else None))
+        placed, axis = manifest.placement(arr.name, stored[arr.name]), arr.dims.index(append_dim)
+        start = old // arr.chunks[axis]
+        # Layers of earlier appends that this one covers are no longer needed.
+        layers = [layer for layer in placed["layers"] if layer.get("axis") != axis or layer["start"] < start]
+        metas[arr.name] = stored[arr.name] | {"shape": list(arr.shape), manifest.PLACED: {
+            "layers": [*layers, {"dir": storage.join(version, arr.name), "axis": axis, "start": start}],
+            "masked": placed["masked"] or arr.name in masked}}
+    _republish(fs, node, group_doc, metas, "consolidated_metadata" in group_doc)
     return {"node": node, "arrays": [a.name for a in arrays], "appended": cube.sizes[append_dim],
             **totals}
 
@@ -500,15 +435,90 @@ def _write_modify(cube, fs, node) -> dict:
         arr.dtype, arr.fill = zf.stored_dtype(meta), zf.fill_value(meta)
         arr.chunks, arr.attrs = zf.chunk_shape(meta), meta.get("attributes", {})
         arrays.append(arr)
-    stage = _staging(fs, node, "staging")
-    dirs = {a.name: storage.join(stage, a.name) for a in arrays}
-    totals = _run_chunk_job(arrays, dirs, fs)
-    for arr in arrays:  # metadata documents are carried over byte for byte
-        doc = storage.read_bytes(fs, storage.join(node, arr.name, zf.ZARR_JSON))
-        storage.write_bytes(fs, storage.join(dirs[arr.name], zf.ZARR_JSON), doc)
-    _swap_in(fs, stage, node, [a.name for a in arrays])
-    fs.delete_dir(stage)  # the now empty staging folder made by this call
+    version = manifest.new_version()
+    totals = _run_chunk_job(arrays, {a.name: storage.join(node, version, a.name) for a in arrays}, fs)
+    masked = totals.pop("masked")
+    metas = stored | {a.name: stored[a.name] | {manifest.PLACED: {
+        "layers": [{"dir": storage.join(version, a.name)}], "masked": a.name in masked}} for a in arrays}
+    manifest.publish_values(fs, node, metas)
     return {"node": node, "arrays": [a.name for a in arrays], **totals}
 
 
-__all__ = ["write_cube", "check_mode", "MODES", "Variable"]
+def _change_writer(fs, node: str, version: str, dims: tuple[str, ...], chunk_shape: tuple[int, ...], metas: dict[str, dict]):
+    """Function run per chunk: lays the changes over the stored chunk of each array they concern."""
+    old = {n: manifest.Chunks(fs, node, n, m) for n, m in metas.items()}
+
+    def change_group(table: pa.Table) -> pa.Table:
+        index = tuple(int(table.column(f"_c_{d}")[0].as_py()) for d in dims)
+        offsets = table.column("_o").to_numpy()
+        names, keys, masks = [], [], []
+        for name, meta in metas.items():
+            column = table.column(name).combine_chunks()
+            hit = column.is_valid().to_numpy(zero_copy_only=False)
+            if not hit.any():
+                continue
+            dtype = zf.stored_dtype(meta)
+            np_dtype = object if dtype == "str" else np.dtype(dtype)
+            values, valid = old[name].read(index) or (np.full(chunk_shape, manifest.default_value(dtype), np_dtype),
+                                                      np.zeros(chunk_shape, bool))
+            values, valid = values.astype(np_dtype).ravel(), valid.copy().ravel()
+            new = column.field("value").filter(pa.array(hit))
+            given = new.is_valid().to_numpy(zero_copy_only=False)
+            at = offsets[hit]
+            values[at[given]] = np.array(new.drop_null().to_pylist(), np_dtype)
+            valid[at] = given
+            masks.append(manifest.write_chunk(fs, storage.join(node, version, name), meta, index,
+                                              values.reshape(chunk_shape), valid.reshape(chunk_shape)))
+            names.append(name)
+            keys.append(zf.chunk_key(meta, index))
+        return pa.table({"name": pa.array(names, pa.string()), "key": pa.array(keys, pa.string()),
+                         "masked": pa.array(masks, pa.bool_())})
+
+    return change_group
+
+
+def modify_cells(path: str, changes: DataFrame, variables: list[str], *, group: str | None = None) -> dict[str, int]:
+    """Change single cells of the store at ``path`` and rewrite only the chunks that hold them.
+
+    ``changes`` has one row per cell, with its position along each dimension (``_p_<dim>``) and, for
+    each of ``variables``, a struct with the new ``value``: a null struct leaves the variable as it
+    is, a null ``value`` sets it missing. Values are stored ones, not decoded. All changes become
+    visible at once. Returns the number of chunks rewritten per variable.
+    """
+    ship(changes.sparkSession)
+    fs, root = storage.resolve(path)
+    node = storage.join(root, group) if group else root
+    _, stored = _existing(fs, node)
+    unknown = [v for v in variables if v not in stored]
+    if unknown:
+        raise ValueError(f"the store has no variables {unknown} to modify")
+    version = manifest.new_version()
+    layouts: dict[tuple, dict[str, dict]] = {}
+    for name in variables:
+        layouts.setdefault((zf.dims_of(stored[name]), zf.chunk_shape(stored[name])), {})[name] = stored[name]
+    metas, counts = dict(stored), dict.fromkeys(variables, 0)
+    for (dims, shape), members in layouts.items():
+        offset, stride, keys = F.lit(0).cast("long"), 1, []
+        for dim, length in reversed(list(zip(dims, shape, strict=True))):
+            at = F.col(pos_col(dim))
+            keys.insert(0, F.floor(at / length).cast("long").alias(f"_c_{dim}"))
+            offset = offset + at % length * stride
+            stride *= length
+        cells = changes.where(any_true([F.col(n).isNotNull() for n in members])).select(*keys, offset.alias("_o"), *members)
+        # One row per rewritten chunk: a part of the manifest.
+        done = cells.groupBy(*(f"_c_{d}" for d in dims)).applyInArrow(
+            _change_writer(fs, node, version, dims, shape, members), "name string, key string, masked boolean").collect()
+        for name, meta in members.items():
+            chunks = sorted(r["key"] for r in done if r["name"] == name)
+            if chunks:
+                placed = manifest.placement(name, meta)
+                masked = placed["masked"] or any(r["masked"] for r in done if r["name"] == name)
+                metas[name] = meta | {manifest.PLACED: placed | {"masked": masked, "layers": [
+                    *placed["layers"], {"dir": storage.join(version, name), "chunks": chunks}]}}
+                counts[name] = len(chunks)
+    if any(counts.values()):
+        manifest.publish_values(fs, node, metas)
+    return counts
+
+
+__all__ = ["write_cube", "modify_cells", "check_mode", "MODES", "Variable"]

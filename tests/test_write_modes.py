@@ -9,7 +9,7 @@ from tessera.cube import any_true, from_table
 from tessera.operators.select import sel
 from tessera.sources import storage
 from tessera.sources.read import read_cube
-from tessera.sources.write import write_cube
+from tessera.sources.write import modify_cells, write_cube
 
 
 def _cube(spark, t_values, a_offset=0.0, b_values=(100, 200), with_b=True, name="a"):
@@ -186,6 +186,72 @@ def test_overwriting_leaves_nothing_else_and_no_second_partition(spark, scratch)
     write_cube(_line(spark, [1, 2], [1.0, 2.0]), store)
     write_cube(_line(spark, [1, 2], [1.0, 2.0]), store, group="more")
     write_cube(_line(spark, [3], [4.0]), store)
-    assert sorted(n for n in os.listdir(store)) == ["t", "v", "zarr.json"]
+    assert list(read_cube(spark, store).variables) == ["v"]
+    with pytest.raises(FileNotFoundError):
+        read_cube(spark, store, group="more")
+    write_cube(_line(spark, [1], [5.0]), store, group="more", mode="w-")
+    assert _cells(spark, store) == {3: 4.0}
     assert complete_keys(f"{scratch}/base") == {"k1"}
     assert _cells(spark, store) == {3: 4.0}
+
+
+def test_writes_add_files_and_replace_only_one_document(spark, scratch):
+    """No file of an earlier state is touched but the one that publishes, so no directory moves."""
+    store = f"{scratch}/s"
+    write_cube(_line(spark, [0, 1, 2], [0.0, 1.0, 2.0]), store, chunks={"t": 2})
+    for mode, labels, published in (("w", [5, 6, 7], "zarr.json"), ("a", [5, 6, 7], "zarr.json"),
+                                    ("r+", [5, 6, 7], "chunks.json"), ("a-", [8], "zarr.json")):
+        before = _snapshot(store)
+        write_cube(_line(spark, labels, [x / 2 for x in labels]), store, mode=mode, append_dim="t")
+        after = _snapshot(store)
+        changed = {p for p in before if after.get(p) != before[p]}
+        assert len(changed) == 1 and changed.pop().endswith(published)
+    assert _cells(spark, store) == {5: 2.5, 6: 3.0, 7: 3.5, 8: 4.0}
+
+
+def test_a_stopped_change_of_values_leaves_the_store(spark, store, monkeypatch):
+    from tessera.sources import manifest
+    before = _values(spark, store, "a")
+
+    def stop(*args):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(manifest, "publish_values", stop)
+    with pytest.raises(OSError, match="stopped"):
+        write_cube(_cube(spark, range(3), a_offset=0.5, with_b=False), store, mode="r+")
+    assert _values(spark, store, "a") == before
+
+
+def test_changing_a_cell_rewrites_its_chunk_only(spark, scratch):
+    store = f"{scratch}/s"
+    write_cube(_line(spark, range(10), [float(x) for x in range(10)]), store, chunks={"t": 3})
+    opened = read_cube(spark, store)
+    before = _snapshot(store)
+    changes = spark.createDataFrame([(4, (40.0,)), (5, (None,)), (0, None)], "_p_t long, v struct<value: double>")
+    assert modify_cells(store, changes, ["v"]) == {"v": 1}
+    after = _snapshot(store)
+    assert {p: after[p] for p in before} == before
+    assert [p for p in after if p not in before and "/c/" in p] == [p for p in after if p.endswith("/v/c/1") and p not in before]
+    values = {x: float(x) for x in range(10)} | {4: 40.0, 5: None}
+    assert _cells(spark, store) == values
+    # A cube that was open before keeps what it saw.
+    assert {r["t"]: r["v"] for r in opened.to_df().collect()} == {x: float(x) for x in range(10)}
+    write_cube(_line(spark, [10], [10.0]), store, mode="a-", append_dim="t")
+    assert _cells(spark, store) == values | {10: 10.0}
+
+
+def test_every_value_of_a_type_survives(spark, scratch):
+    """Empty texts, false, NULL and the extreme integers, in chunks with and without holes."""
+    rows = [(0, "", False, -2**63, -128), (1, None, None, None, None), (2, "x", True, 2**63 - 1, 127),
+            (3, "", None, 0, None), (5, None, False, None, -128), (6, "y", True, 1, 1), (7, "z", True, 2, 2)]
+    schema = "t long, text string, flag boolean, big long, small byte"
+    names = ["text", "flag", "big", "small"]
+    store = f"{scratch}/s"
+    write_cube(from_table(spark.createDataFrame(rows, schema), ["t"], names), store, chunks={"t": 2})
+    assert sorted(map(tuple, read_cube(spark, store).to_df(dense=True).collect())) == rows
+    changes = spark.createDataFrame([(6, ("",), (False,))], "_p_t long, text struct<value: string>, flag struct<value: boolean>")
+    modify_cells(store, changes, ["text", "flag"])
+    rows[6] = (7, "", False, 2, 2)
+    write_cube(from_table(spark.createDataFrame([(9, "", False, -2**63, 0)], schema), ["t"], names), store,
+               mode="a-", append_dim="t")
+    assert sorted(map(tuple, read_cube(spark, store).to_df(dense=True).collect())) == [*rows, (9, "", False, -2**63, 0)]
