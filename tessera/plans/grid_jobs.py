@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from tessera.cube import Cube, Variable, dense_cells, from_table, pos_col
 from tessera.functions.chunking import DEFAULT_BLOCK_SIZE_LIMIT
 from tessera.operators import lookup
+from tessera.operators.points import locate_points, select_points
 from tessera.operators.rechunk import balanced_layout, block_layout
 from tessera.operators.select import DimSelection, apply_selections, sel
 from tessera.plans import datasets as ds
 from tessera.plans import stores
 from tessera.plans.stores import GRID_COLUMNS, GRID_SCHEMA, expect_refusal
+from tessera.sources.point_read import read_points
 from tessera.sources.read import read_cube, store_summary
 from tessera.sources.write import write_cube
 from tessera.workspace import run_dir
@@ -334,23 +336,13 @@ def grid_holes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- point lookups ---------------------------------------------------------------------------
 
-def _nearest_points(cube: Cube, points: DataFrame, key: str, wants: dict[str, str]) -> DataFrame:
-    """``points`` with a ``_p_<dim>`` and label column per dimension, by nearest label."""
-    out = points
-    for dim, want in wants.items():
-        res = lookup.resolve(cube.axes[dim], points.select(key, want), want, "nearest", key)
-        out = out.join(res.select(key, F.col("_pos").alias(pos_col(dim)),
-                                  F.col("_label").alias(f"_l_{dim}")), key)
-    return out
-
-
 def extract_grid_at_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's nearest grid cell, for every grid time."""
     cube = _grid(spark, tables_dir)
     stations = ds.read_table(spark, tables_dir, "stations") \
         .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()) \
         .select("station_id", "lat", "lon")
-    points = _nearest_points(cube, stations, "station_id", {"lat": "lat", "lon": "lon"})
+    points = locate_points(cube, stations, "station_id", {"lat": "lat", "lon": "lon"}, "nearest")
     n_time = cube.sizes["time"]
     per_time = points.select("station_id", pos_col("lat"), pos_col("lon"), "_l_lat", "_l_lon",
                              F.explode(F.sequence(F.lit(0).cast("long"),
@@ -364,35 +356,55 @@ def extract_grid_at_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("_l_lon").alias("grid_lon"), *ds.GRID_VARS)
 
 
-def answer_grid_requests(cube: Cube, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Answer point requests against a grid cube: last time at or before ``at``, nearest
-    lat and lon, one cell per request. Returns the answered rows and the unanswered
-    requests with the reason."""
-    usable = requests.filter(F.col("at").isNotNull() & F.col("lat").isNotNull()
-                             & F.col("lon").isNotNull())
-    points = _nearest_points(cube, usable.select("request_id", "lat", "lon"), "request_id",
-                             {"lat": "lat", "lon": "lon"})
-    times = lookup.resolve(cube.axes["time"], usable.select("request_id", "at"), "at", "pad",
-                           "request_id")
-    points = points.join(times.select("request_id", F.col("_pos").alias(pos_col("time")),
-                                      F.col("_label").alias("_l_time")), "request_id")
-    answered = points.filter(F.col(pos_col("time")).isNotNull())
-    table = cube.tables[("time", "lat", "lon")]
-    answers = answered.join(table, [pos_col("time"), pos_col("lat"), pos_col("lon")], "left") \
-        .select("request_id", F.col("_l_time").alias("time"), F.col("_l_lat").alias("lat"),
-                F.col("_l_lon").alias("lon"), *ds.GRID_VARS)
-    reason = F.when(F.col("at").isNull(), F.lit("at")).when(F.col("lat").isNull(), F.lit("lat")) \
-        .when(F.col("lon").isNull(), F.lit("lon"))
-    unusable = requests.filter(reason.isNotNull()).select("request_id", reason.alias("reason"))
-    too_early = points.filter(F.col(pos_col("time")).isNull()).select(
-        "request_id", F.lit("time").alias("reason"))
-    return answers, unusable.unionByName(too_early)
+def answer_grid_requests(store: str, requests: DataFrame, time_method: str = "pad") -> tuple[DataFrame, DataFrame]:
+    """Answer point requests from the grid store: the last time at or before ``at`` (or another
+    method), nearest lat and lon, one cell per request. Returns the answered rows and the
+    unanswered requests with the dimension that failed."""
+    found, unanswered = select_points(
+        store, requests.select("request_id", "at", F.col("lat").alias("_lat"), F.col("lon").alias("_lon")), "request_id",
+        {"time": "at", "lat": "_lat", "lon": "_lon"}, list(ds.GRID_VARS),
+        {"time": time_method, "lat": "nearest", "lon": "nearest"})
+    return found.select("request_id", *(F.col(f"_l_{d}").alias(d) for d in ds.GRID_DIMS), *ds.GRID_VARS), unanswered
 
 
 def grid_values_at_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Point requests answered from the grid store, pointwise."""
-    answers, _ = answer_grid_requests(_grid(spark, tables_dir),
-                                      ds.read_table(spark, tables_dir, "point_requests"))
+    """Point requests answered from the grid store, pointwise. The unanswered ones are listed in
+    the table ``unanswered-grid-requests`` of this run's folder."""
+    return _answers(spark, tables_dir, "pad")
+
+
+def lookup_grid_requests_nearest_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same with the nearest time instead of the last one; a tie goes to the later time."""
+    return _answers(spark, tables_dir, "nearest")
+
+
+def _answers(spark: SparkSession, tables_dir: str, time_method: str) -> DataFrame:
+    answers, unanswered = answer_grid_requests(
+        stores.grid_store(spark, tables_dir), ds.read_table(spark, tables_dir, "point_requests"), time_method)
+    unanswered.write.parquet(run_dir(spark, "unanswered-grid-requests"))
     return answers
 
 
+def verify_grid_against_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the surface temperature at each station: every 2 m report against its nearest grid
+    cell. How many reports found no grid value is noted in the table ``reports-off-grid``."""
+    store = stores.grid_store(spark, tables_dir)
+    grid = read_cube(spark, store)
+    places = locate_points(grid, ds.read_table(spark, tables_dir, "stations").select(
+        "station_id", F.col("lat").alias("_lat"), F.col("lon").alias("_lon")).where(
+        "_lat is not null and _lon is not null"), "station_id", {"lat": "_lat", "lon": "_lon"}, "nearest")
+    reports = read_cube(spark, stores.station_store(spark, tables_dir), variables=["air_temperature"],
+                        indexers={"level": ["2m"]})
+    # Labels are matched once each, not once a report.
+    times = locate_points(grid, reports.axes["time"].labels().select(F.col("time").alias("_at")), "_at",
+                          {"time": "_at"}, "nearest").select(F.col("_at").alias("time"), pos_col("time"))
+    placed = (reports.to_df().where("air_temperature is not null").select("time", "station", "air_temperature")
+              .join(places.select(F.col("station_id").alias("station"), pos_col("lat"), pos_col("lon")), "station")
+              .join(times, "time"))
+    pairs = read_points(store, placed, ["t2m"])
+    error = F.col("t2m") - F.col("air_temperature")
+    found = pairs.groupBy("station").agg(
+        F.count("t2m").alias("reports"), F.avg(error).alias("bias"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.count_if(F.col("t2m").isNull()).alias("off_grid")).checkpoint()
+    found.select("station", "off_grid").where("off_grid > 0").write.parquet(run_dir(spark, "reports-off-grid"))
+    return found.where("reports > 0").drop("off_grid")

@@ -207,6 +207,23 @@ FROM rt JOIN pl USING (request_id) JOIN pn USING (request_id)
 LEFT JOIN g ON g.time = rt.time AND g.lat = pl.lat AND g.lon = pn.lon
 """
 
+GRID_NEAREST_TIME_ANSWERS_SQL = GRID_CELLS_CTE + """
+, r AS (SELECT request_id, "at", lat AS want_lat, lon AS want_lon FROM point_requests
+        WHERE "at" IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL),
+rt AS (SELECT r.*, t.time FROM r CROSS JOIN (SELECT DISTINCT time FROM g) t
+       QUALIFY row_number() OVER (PARTITION BY request_id
+                                  ORDER BY abs(epoch_us(time) - epoch_us("at")), time DESC) = 1),
+pl AS (SELECT request_id, lat FROM r CROSS JOIN (SELECT DISTINCT lat FROM g)
+       QUALIFY row_number() OVER (PARTITION BY request_id
+                                  ORDER BY abs(lat - want_lat), lat DESC) = 1),
+pn AS (SELECT request_id, lon FROM r CROSS JOIN (SELECT DISTINCT lon FROM g)
+       QUALIFY row_number() OVER (PARTITION BY request_id
+                                  ORDER BY abs(lon - want_lon), lon DESC) = 1)
+SELECT rt.request_id, rt.time, pl.lat, pn.lon, g.t2m, g.tp, g.snow_age
+FROM rt JOIN pl USING (request_id) JOIN pn USING (request_id)
+LEFT JOIN g ON g.time = rt.time AND g.lat = pl.lat AND g.lon = pn.lon
+"""
+
 GRID_DAILY_PARTITIONS_SQL = GRID_CELLS_CTE + """
 SELECT strftime(time, '%Y-%m-%d') AS partition_key, time, lat, lon, t2m, tp, snow_age
 FROM stored

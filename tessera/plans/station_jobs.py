@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.cube import Cube, Variable, from_table, pos_col
+from tessera.cube import Cube, Variable, broadcast_if_small, from_table, pos_col
 from tessera.functions.chunking import DEFAULT_BLOCK_SIZE_LIMIT
 from tessera.operators import lookup
-from tessera.operators.points import exact_points
+from tessera.operators.asof import last_within_key
+from tessera.operators.points import exact_points, select_points
 from tessera.operators.rechunk import balanced_layout
 from tessera.operators.select import DimSelection, Mask, apply_selections, sel
 from tessera.plans import datasets as ds
 from tessera.plans import stores
 from tessera.plans.stores import STATION_COLUMNS, STATION_SCHEMA, expect_refusal
+from tessera.sources.point_read import read_points
 from tessera.sources.read import read_cube
-from tessera.sources.write import write_cube
+from tessera.sources.write import modify_cells, write_cube
 from tessera.workspace import checkpoint_root, run_dir
 
 VARS = list(ds.STATION_VARS)
@@ -245,65 +247,39 @@ def _correction_plan(cube: Cube, corrections: DataFrame) -> tuple[DataFrame, Dat
     return winners, rejected
 
 
-def apply_corrections(cube: Cube, winners: DataFrame) -> Cube:
-    """The cube's variables with the winning corrections laid over them (a correction
-    may set a value missing); only corrected variables are returned."""
-    key = cube.dims
-    table = cube.tables[key]
-    pcols = [pos_col(d) for d in key]
-    pivot = winners.groupBy(*pcols).agg(*[
-        F.max(F.when(F.col("variable") == v, F.struct(F.lit(True).alias("hit"),
-                                                      F.col("value").alias("value"))))
-        .alias(f"_c_{v}") for v in cube.variables])
-    merged = table.join(pivot, pcols, "full_outer")
-    cols = []
-    for name, var in cube.variables.items():
-        corrected = F.col(f"_c_{name}.value").cast(T.FloatType() if var.dtype == "float32"
-                                                   else T.DoubleType())
-        cols.append(F.when(F.col(f"_c_{name}.hit"), corrected).otherwise(F.col(name)).alias(name))
-    return cube.with_changes(tables={key: merged.select(*pcols, *cols)}, scalars={})
-
-
 def correct_station_store(spark: SparkSession, path: str, corrections: DataFrame
                           ) -> tuple[DataFrame, DataFrame]:
-    """Apply corrections to the store at ``path`` in mode 'r+'. Returns each corrected
-    cell and variable with old value, new value and winning correction, and the rejected
-    corrections with the reason. Old values are saved by a checkpoint before the write."""
+    """Apply corrections to the store at ``path``, values only. Returns each corrected cell and
+    variable with old value, new value and winning correction, and the rejected corrections with
+    the reason. Only chunks with a corrected cell are read and written."""
     cube = read_cube(spark, path)
     winners, rejected = _correction_plan(cube, corrections)
-    old = cube.to_df(positions=True, dense=False)
-    pcols = [pos_col(d) for d in cube.dims]
-    long_old = old.select(*pcols, F.explode(F.array(*[
-        F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("old_value"))
-        for v in VARS])).alias("_o")).select(*pcols, "_o.*")
     checkpoint_root(spark)
-    before = winners.join(long_old, pcols + ["variable"], "left").checkpoint()
-    corrected = apply_corrections(cube, winners.filter(F.col("variable").isin(VARS)))
-    touched = [r["variable"] for r in winners.select("variable").distinct().collect()]
-    if touched:
-        write_cube(corrected.select_vars(touched), path, mode="r+")
-    after = read_cube(spark, path).to_df(positions=True)
-    long_new = after.select(*pcols, *[F.col(d) for d in cube.dims], F.explode(F.array(*[
-        F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("new_value"))
-        for v in VARS])).alias("_n")).select(*pcols, *cube.dims, "_n.*")
-    labels = before
-    for d in cube.dims:
-        axis = cube.axes[d].labels().withColumnRenamed("_pos", pos_col(d))
-        labels = labels.join(F.broadcast(axis) if cube.axes[d].size <= 2_000_000 else axis,
-                             pos_col(d))
-    report = labels.join(long_new.select(*pcols, "variable", "new_value"),
-                         pcols + ["variable"], "left")
-    report = report.select("time", "station", "level", "variable", "old_value", "new_value",
-                           "correction_id")
+    pcols = [pos_col(d) for d in cube.dims]
+    kinds = {v: cube.table_of(v).schema[v].dataType for v in VARS}
+    cells = winners.groupBy(*pcols).agg(*(F.max(F.when(F.col("variable") == v, F.struct(
+        F.col("value").cast(kinds[v]).alias("value"), "correction_id"))).alias(f"_new_{v}") for v in VARS)).checkpoint()
+    # Read lazily, yet as of now: later writes leave the files of this state alone.
+    before = read_points(path, cells, VARS)
+    modify_cells(path, cells.select(*pcols, *(F.col(f"_new_{v}").alias(v) for v in VARS)), VARS)
+    for dim in cube.dims:
+        labels = cube.axes[dim].labels().withColumnRenamed("_pos", pos_col(dim))
+        before = before.join(broadcast_if_small(labels, cube.axes[dim].size), pos_col(dim))
+    changes = F.explode(F.array(*(F.struct(
+        F.lit(v).alias("variable"), F.col(v).cast("double").alias("old_value"),
+        F.col(f"_new_{v}.value").cast("double").alias("new_value"),
+        F.col(f"_new_{v}.correction_id").alias("correction_id")) for v in VARS)))
+    report = before.select(*cube.dims, changes.alias("_c")).select(*cube.dims, "_c.*").where("correction_id is not null")
     return report, rejected
 
 
 def apply_station_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Manual corrections applied in place (mode 'r+'); one row per corrected cell."""
+    """Manual corrections applied in place; one row per corrected cell. Rejected corrections are
+    listed with the reason in the table ``rejected-corrections`` of this run's folder."""
     path = run_dir(spark, "station_corrected")
     write_cube(stores.station_cube(spark, tables_dir), path, mode="w")
-    report, _ = correct_station_store(spark, path,
-                                      ds.read_table(spark, tables_dir, "corrections"))
+    report, rejected = correct_station_store(spark, path, ds.read_table(spark, tables_dir, "corrections"))
+    rejected.write.parquet(run_dir(spark, "rejected-corrections"))
     return report
 
 
@@ -327,40 +303,25 @@ def add_qc_variable(spark: SparkSession, tables_dir: str) -> DataFrame:
         "time", "station", "level", "qc")
 
 
-def station_request_answers(spark: SparkSession, tables_dir: str, requests: DataFrame
-                            ) -> tuple[DataFrame, DataFrame]:
-    """Answer requests with the cell at their station and level at the last time label at
-    or before ``at``. Returns the answers and the unanswered requests with the dimension
-    that failed."""
-    cube = _station(spark, tables_dir)
-    usable = requests.filter(F.col("station_id").isNotNull() & F.col("level").isNotNull()
-                             & F.col("at").isNotNull())
-    points = usable.select("request_id", F.col("station_id").alias("station"), "level", "at")
-    for dim in ("station", "level"):
-        res = lookup.resolve(cube.axes[dim], points.select("request_id", dim), dim, None,
-                             "request_id")
-        points = points.join(res.select("request_id", F.col("_pos").alias(pos_col(dim))),
-                             "request_id")
-    times = lookup.resolve(cube.axes["time"], usable.select("request_id", "at"), "at", "pad",
-                           "request_id")
-    points = points.join(times.select("request_id", F.col("_pos").alias(pos_col("time")),
-                                      F.col("_label").alias("_t")), "request_id")
-    ok = F.col(pos_col("station")).isNotNull() & F.col(pos_col("level")).isNotNull() \
-        & F.col(pos_col("time")).isNotNull()
-    answers = points.filter(ok).join(cube.tables[cube.dims],
-                                     [pos_col(d) for d in cube.dims], "left")
-    answers = answers.select("request_id", F.col("_t").alias("time"), "station", "level", *VARS)
-    reason = F.when(F.col("station_id").isNull() | F.col("level").isNull()
-                    | F.col("at").isNull(), F.lit("null_label"))
-    unusable = requests.filter(reason.isNotNull()).select("request_id", reason.alias("reason"))
-    failed = points.filter(~ok).select("request_id", F.when(
-        F.col(pos_col("station")).isNull(), F.lit("station")).when(
-        F.col(pos_col("level")).isNull(), F.lit("level")).otherwise(F.lit("time")).alias("reason"))
-    return answers, unusable.unionByName(failed)
-
-
 def lookup_station_requests_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Point requests answered as of their time from the station store."""
-    answers, _ = station_request_answers(spark, tables_dir,
-                                         ds.read_table(spark, tables_dir, "point_requests"))
-    return answers
+    """Point requests answered from the station store with the cell at their station and level at
+    the last time label at or before ``at``. The unanswered ones are listed with the dimension that
+    failed in the table ``unanswered-station-requests`` of this run's folder."""
+    requests = ds.read_table(spark, tables_dir, "point_requests").select(
+        "request_id", "at", F.col("station_id").alias("_station"), F.col("level").alias("_level"))
+    found, unanswered = select_points(
+        stores.station_store(spark, tables_dir), requests, "request_id",
+        {"station": "_station", "level": "_level", "time": "at"}, VARS, {"time": "pad"})
+    unanswered.write.parquet(run_dir(spark, "unanswered-station-requests"))
+    return found.select("request_id", *(F.col(f"_l_{d}").alias(d) for d in ds.STATION_DIMS), *VARS)
+
+
+def last_report_at_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point requests answered with the last report of their own station and level, however old.
+    The unanswered ones are listed in the table ``requests-without-report`` of this run's folder."""
+    cells = _cells(_station(spark, tables_dir))
+    requests = ds.read_table(spark, tables_dir, "point_requests").select(
+        "request_id", F.col("station_id").alias("station"), "level", F.col("at").cast("timestamp_ntz").alias("at"))
+    found = last_within_key(cells, requests, ["station", "level"], "time", "at").checkpoint()
+    found.where("time is null").select("request_id").write.parquet(run_dir(spark, "requests-without-report"))
+    return found.where("time is not null").select("request_id", *STATION_COLUMNS)

@@ -186,6 +186,42 @@ SELECT t.request_id, t.time, t.station_id AS station, t.level,
 FROM t LEFT JOIN cells s ON s.time = t.time AND s.station = t.station_id AND s.level = t.level
 """
 
+STATION_LAST_REPORTS_SQL = STATION_CELLS_CTE + f"""
+SELECT r.request_id, s.time, s.station, s.level, {", ".join("s." + v for v in VARS.split(", "))}
+FROM point_requests r ASOF JOIN stored s
+  ON r.station_id = s.station AND r.level = s.level AND r."at" >= s.time
+"""
+
+# Surface cells as (time, lat, lon, t2m), and each station's nearest of their labels.
+STATION_GRID_ERRORS_SQL = STATION_CELLS_CTE + """
+, g AS (SELECT TIMESTAMP '2024-01-01' + to_hours(time) AS time, lat, lon,
+               CASE WHEN t2m <> -32767 THEN t2m * 0.015625 + 250 END AS t2m FROM grid_cells),
+la AS (SELECT station_id, g.lat FROM stations s CROSS JOIN (SELECT DISTINCT lat FROM g) g
+       WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY abs(g.lat - s.lat), g.lat DESC) = 1),
+lo AS (SELECT station_id, g.lon FROM stations s CROSS JOIN (SELECT DISTINCT lon FROM g) g
+       WHERE s.lat IS NOT NULL AND s.lon IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY abs(g.lon - s.lon), g.lon DESC) = 1),
+ti AS (SELECT r.time AS report, g.time FROM (SELECT DISTINCT time FROM stored) r
+       CROSS JOIN (SELECT DISTINCT time FROM g) g
+       QUALIFY row_number() OVER (PARTITION BY r.time
+                                  ORDER BY abs(epoch_us(g.time) - epoch_us(r.time)), g.time DESC) = 1)
+SELECT s.station, count(*) AS reports, avg(g.t2m - s.air_temperature) AS bias,
+       sqrt(avg((g.t2m - s.air_temperature) ** 2)) AS rmse
+FROM stored s JOIN la ON la.station_id = s.station JOIN lo ON lo.station_id = s.station
+JOIN ti ON ti.report = s.time JOIN g ON g.time = ti.time AND g.lat = la.lat AND g.lon = lo.lon
+WHERE s.level = '2m' AND s.air_temperature IS NOT NULL AND g.t2m IS NOT NULL
+GROUP BY s.station
+"""
+
+STATION_PARTITION_TOTALS_SQL = STATION_CELLS_CTE + """
+SELECT strftime(time, '%Y-%m-%d') AS partition_key,
+       count(*) FILTER (WHERE air_temperature IS NOT NULL OR relative_humidity IS NOT NULL
+         OR air_pressure IS NOT NULL OR wind_speed IS NOT NULL OR precipitation IS NOT NULL) AS cells,
+       sum(air_temperature) AS temperature_sum
+FROM cells GROUP BY ALL
+"""
+
 STATION_PARTITION_CELLS_SQL = STATION_CELLS_CTE + f"""
 SELECT strftime(time, '%Y-%m-%d') AS partition_key, time, station, level, {VARS} FROM stored
 """

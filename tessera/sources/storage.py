@@ -43,8 +43,13 @@ def read_bytes(filesystem: pafs.FileSystem, path: str) -> bytes | None:
 
 
 def write_bytes(filesystem: pafs.FileSystem, path: str, data: bytes) -> None:
-    """Write a file so that readers see either the old or the new content: the bytes go to
-    a sibling temporary name first and are then moved over the target."""
+    """Write a file so that readers see either the old or the new content. Object stores do so
+    by themselves; elsewhere the bytes go to a sibling temporary name first, and that file is
+    then renamed."""
+    if filesystem.type_name in ("s3", "gcs", "abfs"):
+        with filesystem.open_output_stream(path) as out:
+            out.write(data)
+        return
     parent = posixpath.dirname(path)
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{path}.tmp-{uuid.uuid4().hex}"

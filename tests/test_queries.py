@@ -75,6 +75,10 @@ JOBS = [
     (grid_jobs.rechunk_explicit, G.GRID_BLOCK_LAYOUT_SQL),
     (grid_jobs.extract_grid_at_stations, G.GRID_AT_STATIONS_SQL),
     (grid_jobs.grid_values_at_requests, G.GRID_REQUEST_ANSWERS_SQL),
+    (grid_jobs.lookup_grid_requests_nearest_time, G.GRID_NEAREST_TIME_ANSWERS_SQL),
+    (grid_jobs.verify_grid_against_stations, S.STATION_GRID_ERRORS_SQL),
+    (station_jobs.last_report_at_requests, S.STATION_LAST_REPORTS_SQL),
+    (partition_jobs.archive_partitions_to_uri, S.STATION_PARTITION_TOTALS_SQL),
     (contract_jobs.contract_names, G.CONTRACT_NAMES_SQL),
     (contract_jobs.check_grid, G.CELL_TABLE_CHECK_SQL),
     (contract_jobs.guarded_grid_write, G.GUARDED_WRITE_SQL),
@@ -86,6 +90,8 @@ ODD_JOBS = [(station_jobs.ingest_station_store, S.STATION_STORE_CELLS_SQL),
             (station_jobs.apply_station_corrections, S.STATION_CORRECTED_CELLS_SQL),
             (station_jobs.lookup_station_requests_asof, S.STATION_REQUESTS_ASOF_SQL),
             (grid_jobs.grid_values_at_requests, G.GRID_REQUEST_ANSWERS_SQL),
+            (grid_jobs.verify_grid_against_stations, S.STATION_GRID_ERRORS_SQL),
+            (station_jobs.last_report_at_requests, S.STATION_LAST_REPORTS_SQL),
             (contract_jobs.check_grid, G.CELL_TABLE_CHECK_SQL)]
 
 
