@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.graph import components
-from tessera.llm.jaccard_join import _likely_in
+from tessera.llm.jaccard_join import _common, _likely_in
 from tessera.llm.kept import kept
 from tessera.llm.text_features import shingle_hashes
 from tessera.shipping import ship
@@ -148,19 +148,18 @@ def _compare_blocks(least: float, sure: tuple[float, float]):
                 labels = np.array([s["label"] for s in row])
                 sketches = [np.array(s["sketch"], np.int32).view(np.uint32) for s in row]
                 sizes = np.array([len(s) for s in sketches])
-                starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-                values = np.concatenate(sketches)
+                odd = np.flatnonzero([s["stranger"] for s in row])
                 # A sketch knows all members of its set up to here.
-                known = np.where(sizes < KEEP, np.iinfo(np.uint32).max, values[starts + sizes - 1])
-                for i in np.flatnonzero([s["stranger"] for s in row]):
-                    own = sketches[i]
-                    shared = np.add.reduceat(np.isin(values, own).astype(np.int64), starts)
-                    others = np.add.reduceat((values <= known[i]).astype(np.int64), starts)
-                    union = np.searchsorted(own, known, "right") + others - shared
-                    alike = np.where(labels == labels[i], 0, shared / np.maximum(union, 1))
-                    clear = np.where((sizes < KEEP) & (sizes[i] < KEEP), alike >= sure[0], alike >= sure[1])
+                known = np.array([np.iinfo(np.uint32).max if len(s) < KEEP else s[-1] for s in sketches], np.uint32)
+                shared = _common([sketches[i] for i in odd], sketches)
+                others = np.stack([np.searchsorted(s, known[odd], "right") for s in sketches], 1)
+                for i, both, below in zip(odd, shared, others, strict=True):
+                    union = np.searchsorted(sketches[i], known, "right") + below - both
+                    alike = np.where(labels == labels[i], 0, both / np.maximum(union, 1))
+                    exact = (sizes < KEEP) & (sizes[i] < KEEP)
+                    clear = np.where(exact, alike >= sure[0] - 1e-6, alike >= sure[1])
                     _, one = np.unique(np.where(clear, labels, labels[i]), return_index=True)
-                    hit = (alike >= least) & ~clear & ~((sizes < KEEP) & (sizes[i] < KEEP))
+                    hit = (alike >= least) & ~clear & ~exact
                     hit[one] |= clear[one]
                     pairs += [(min(ids[i], o), max(ids[i], o)) for o in ids[hit]]
             yield pa.record_batch([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
@@ -209,7 +208,7 @@ def _left_apart(lists: DataFrame, labels: DataFrame, sets: DataFrame, similarity
                                        "a long, b long").distinct())
 
 
-def near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, block: int = 128) -> DataFrame:
+def near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, block: int = 512) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored, whatever their names.
