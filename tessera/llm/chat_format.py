@@ -36,10 +36,17 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(*(values.get(n, F.lit(None)).alias(n) for n in names)).cast(PART))
 
 
-def _visit(part: Column) -> Column:
-    """Text that stands for a part: the escaped text, or the placeholder of its type."""
-    return (F.when(part["type"].isin("image", "audio", "document"), F.concat(F.lit("<"), part["type"], F.lit(">")))
-            .otherwise(escape(F.coalesce(part["text"], F.lit("")))))
+def _content(parts: Column) -> Column:
+    """What stands for the parts of a turn: escaped texts, and placeholders of the attachments.
+
+    Neighbouring texts are joined before they are escaped, or two harmless ones could form a marker.
+    """
+    state = lambda done, text: F.struct(done.alias("done"), text.alias("text"))
+    visit = lambda s, part: F.when(
+        part["type"].isin("image", "audio", "document"),
+        state(F.concat(s["done"], escape(s["text"]), F.lit("<"), part["type"], F.lit(">")), F.lit(""))).otherwise(
+        state(s["done"], F.concat(s["text"], F.coalesce(part["text"], F.lit("")))))
+    return F.aggregate(parts, state(F.lit(""), F.lit("")), visit, lambda s: F.concat(s["done"], escape(s["text"])))
 
 
 def _expanded(part: Column) -> Column:
@@ -61,7 +68,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     string from 1, and length in characters. Other columns of ``turns`` are ignored.
     """
     parts = F.coalesce("parts", F.array().cast(f"array<{PART}>"))
-    content = F.array_join(F.transform(parts, _visit), "")
+    content = _content(parts)
     files = F.transform(F.filter(parts, lambda p: p["type"].isin("image", "audio", "document")),
                         lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"),
                                            _expanded(p).alias("tokens")))

@@ -15,6 +15,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.kept import kept
 from tessera.llm.text_features import code_points, hashed_ngrams, letters_only
@@ -139,8 +140,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel,
     ship(docs.sparkSession)
     rest = docs.drop("lang_pred", "score")
     names = rest.columns if columns is None else columns
-    schema = "lang_pred string, score double, " + ", ".join(
-        f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in rest.select(names).schema)
+    schema = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+                           *(rest.schema[n] for n in names)])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

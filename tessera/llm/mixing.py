@@ -1,9 +1,10 @@
 """Sampling a corpus so that its tokens meet target shares by source, language and topic.
 
 Token counts per cell (source, language, topic) are raked: scaled to the target of each
-margin in turn until all fit. The ratio of raked to actual tokens gives every document of a
-cell its chance to be sampled. Documents only pass through DataFrame operations; so do the
-cells, unless there are few enough to be raked in one process.
+margin in turn until all fit. The ratio of raked to actual tokens says how often a document of
+the cell is expected in the mix: common cells are thinned out, scarce ones repeated. Documents
+only pass through DataFrame operations; so do the cells, unless there are few enough to be raked
+in one process.
 """
 
 from __future__ import annotations
@@ -130,18 +131,20 @@ def rake_flattened(cells: DataFrame, power: float) -> DataFrame:
 
 
 def sample_to_targets(docs: DataFrame, power: float = 0.5, seed: int = 1,
-                      targets: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """``docs`` with ``topic, tokens, weight, probability`` and ``sampled`` added.
+                      targets: Mapping[str, DataFrame] | None = None, budget: int | None = None) -> DataFrame:
+    """``docs`` with ``topic, tokens, weight, probability, sampled`` and ``copies`` added.
 
     Tokens are runs of non-blank characters. Without ``targets`` each margin is flattened by
-    ``power``. The probability is the cell's ratio over the largest ratio, so the expected
-    shares of the sample are the raked ones, and the sample holds about one part in the largest
-    ratio of all tokens; a ``power`` nearer 1 keeps more. A document is sampled if a hash of its id and
-    text falls below its probability, which gives the same sample on every run. A null
+    ``power``. The mix holds about ``budget`` tokens, by default as many as ``docs``. ``weight`` is
+    how many copies of a document the mix should hold on average, and ``copies`` how many it
+    does hold: the whole part of the weight, and one more if a hash of id and text falls within the
+    rest, which gives the same mix on every run. So the expected shares of the mix are the raked ones, and a
+    scarce cell is repeated instead of shrinking all others. ``probability`` is the chance of at
+    least one copy and ``sampled`` tells whether there is one. A null
     source or language is the value ``unknown``; null and blank texts have no tokens and
     are never sampled. Columns of ``docs`` with the added names are replaced.
     """
-    added = ("topic", "tokens", "weight", "probability", "sampled")
+    added = ("topic", "tokens", "weight", "probability", "sampled", "copies")
     rows = docs.drop(*added)
     keys = {m: F.coalesce(topic_of(F.col("text")) if m == "topic" else F.col(m), F.lit("unknown"))
             for m in MARGINS}
@@ -150,22 +153,23 @@ def sample_to_targets(docs: DataFrame, power: float = 0.5, seed: int = 1,
              .groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")))
     cells = kept(cells, "mixing-cells")
     raked = rake(cells, targets) if targets else rake_flattened(cells, power)
-    top = raked.agg(F.max("ratio")).first()[0]
-    ratios = raked.select(*(F.col(m).alias(f"cell_{m}") for m in MARGINS), F.col("ratio").alias("weight"))
+    whole = raked.agg(F.sum(F.col("tokens") * F.col("ratio"))).first()[0]
+    scale = budget / whole if budget is not None and whole else 1.0
+    ratios = raked.select(F.struct(*(F.col(m) for m in MARGINS)).alias("cell"), (F.col("ratio") * scale).alias("weight"))
     if _is_small(raked):
         ratios = F.broadcast(ratios)
     u = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
-    wide = rows.withColumns({"topic": keys["topic"], "tokens": tokens})
-    on = [F.coalesce("source", F.lit("unknown")) == F.col("cell_source"),
-          F.coalesce("lang", F.lit("unknown")) == F.col("cell_lang"),
-          F.col("topic") == F.col("cell_topic")]
-    chance = F.when(F.col("tokens") > 0, F.coalesce("weight", F.lit(0.0)) / F.lit(top or 1.0)).otherwise(0.0)
-    return (wide.join(ratios, on, "left").drop(*(f"cell_{m}" for m in MARGINS))
-            .withColumn("weight", F.coalesce("weight", F.lit(0.0)))
-            .withColumn("probability", chance).withColumn("sampled", u < F.col("probability")))
+    # The caller's columns go along in one struct, out of the way of those used here.
+    wide = rows.select(F.struct("*").alias("row"), F.struct(*(c.alias(m) for m, c in keys.items())).alias("cell"),
+                       tokens.alias("tokens"), u.alias("u"))
+    weight = F.when(F.col("tokens") > 0, F.coalesce("weight", F.lit(0.0))).otherwise(0.0)
+    drawn = wide.join(ratios, "cell", "left").withColumn("weight", weight).withColumn(
+        "copies", F.floor(F.col("weight") + 1 - F.col("u")).cast("long"))
+    return drawn.select("row.*", F.col("cell.topic").alias("topic"), "tokens", "weight",
+                        F.least("weight", F.lit(1.0)).alias("probability"), (F.col("copies") > 0).alias("sampled"), "copies")
 
 
 def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weight, probability and draw of every document."""
+    """Weight, chance and copies in the mix of every document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     return sample_to_targets(docs.select("doc_id", "text", "source", "lang")).drop("text")

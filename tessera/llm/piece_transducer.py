@@ -108,6 +108,8 @@ class PieceTransducer:
                   if not (source.is_control(i) or source.is_unknown(i) or source.is_unused(i) or source.is_byte(i))}
         if any(BLANK in p.lstrip(BLANK) for p in pieces.values()):
             raise ValueError("pieces that reach across a blank are not supported")
+        if any(not source.get_score(i).is_integer() for i in pieces):
+            raise ValueError("piece scores are no merge order; only byte-pair models are supported")
         data = {i: p.replace(BLANK, " ").encode() for i, p in pieces.items()}
         self.byte_ids = np.zeros(256, np.int32)
         for i in ids:
@@ -156,6 +158,7 @@ class PieceTransducer:
         self.longest = max(map(len, pieces.values()))
         self.final = np.full(len(steps) + 1, -1, np.int32)
         self.final[list(final)] = list(final.values())
+
     def _side_by_side(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging leaves each piece of ``a`` next to that of ``b``.
 

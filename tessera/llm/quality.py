@@ -16,6 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.kept import kept
 from tessera.llm.text_features import code_points, hashed_ngrams
@@ -23,6 +24,8 @@ from tessera.shipping import ship
 
 LABELLERS = ("symbols", "capitals", "stutter", "bars", "variety", "sentences", "marked_words")
 DIMS = 1024
+#: Variety is measured over windows of at most this many words, since long texts repeat words anyway.
+WINDOW = 2000
 #: Character classes of the scorer: it sees the shape of a text, not its words.
 _SPACE, _LOWER, _UPPER, _DIGIT, _STOP = range(1, 6)
 
@@ -53,7 +56,9 @@ def vote(text: str | None) -> list[int]:
     capitals = np.count_nonzero(shape == _UPPER) / max(letters, 1)
     repeats = sum(map(str.__eq__, words, words[1:])) / n
     bars = text.count("|") / n
-    variety = len(set(words)) / n
+    # Windows of about equal length that cover the whole text.
+    cuts = [n * i // -(-n // WINDOW) for i in range(-(-n // WINDOW) + 1)]
+    variety = sum(len(set(words[a:b])) for a, b in zip(cuts, cuts[1:], strict=False)) / n
     stops = text.count(". ") + text.count(".\n") + text.endswith((".", "!", "?"))
 
     def between(value: float, good: float, bad: float) -> int:
@@ -66,7 +71,7 @@ def vote(text: str | None) -> list[int]:
         between(capitals, 0.3, 0.5) if letters >= 20 else 1,
         between(repeats, 0.1, 0.2) if n >= 10 else 1,
         between(bars, 0.05, 0.2) if n >= 10 else 1,
-        between(1 - variety, 0.75, 0.85) if 50 <= n <= 2000 else 1,
+        between(1 - variety, 0.75, 0.85) if n >= 50 else 1,
         between(n / max(stops, 1), 100, 200),
         between(marked, 0.15, 0.3) if n >= 10 else 1,
     ]
@@ -121,8 +126,8 @@ def score_quality(docs: DataFrame, fit_rows: int = 4000, threshold: float = 0.5,
     those named by ``columns``.
 
     Vote patterns are counted over all texts. The scorer is fitted on about ``fit_rows``
-    different texts chosen by a hash, each weighted by its posterior, and applied to all whole texts.
-    A null or blank text has quality 0 and is not kept. If the labellers see one class
+    different texts, half of them from each class as far as it has enough, chosen by a hash and
+    weighted by their posterior. It is applied to all whole texts. A null or blank text has quality 0 and is not kept. If the labellers see one class
     only, nothing can be learned and every other text is kept with quality 1. Columns of
     ``docs`` named ``quality`` or ``keep`` are replaced.
     """
@@ -132,49 +137,47 @@ def score_quality(docs: DataFrame, fit_rows: int = 4000, threshold: float = 0.5,
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [vote(t) for t in batch.column("text").to_pylist()]
-            yield pa.record_batch([pa.array(found, pa.list_(pa.int32()))], ["votes"])
+            yield pa.record_batch([pa.array(found, pa.list_(pa.int32())), batch.column("h")], ["votes", "h"])
 
-    texts = docs.select("text").where(F.length(F.trim("text")) > 0)
+    texts = docs.select("text", F.xxhash64("text").alias("h")).where(F.length(F.trim("text")) > 0)
     # At most 3 to the number of labellers patterns.
-    rows = texts.mapInArrow(votes, "votes array<int>").groupBy("votes").count().collect()
+    rows = texts.mapInArrow(votes, "votes array<int>, h long").groupBy("votes").agg(
+        F.count("*").alias("rows"), F.approx_count_distinct("h").alias("texts")).collect()
     patterns = np.array([r["votes"] for r in rows]).reshape(-1, count)
-    counts = np.array([r["count"] for r in rows], float)
+    counts, different = (np.array([r[c] for r in rows], float) for c in ("rows", "texts"))
     _, good = estimate_accuracies(patterns, counts)
     posterior = {tuple(p): g for p, g in zip(patterns.tolist(), good, strict=True)}
     weights, bias = np.zeros(DIMS), 40.0
     if len(good) and good.min() < 0.5 < good.max():
-        # Half of the fitted texts are taken from each class, as far as there are enough.
-        total_bad = counts[good < 0.5].sum()
-        share = {c: min(1.0, fit_rows / 2 / max(n, 1)) for c, n in
-                 ((False, total_bad), (True, counts.sum() - total_bad))}
+        # Copies of a text share its hash, so shares go by different texts. A class with few is taken whole.
+        share = {c: min(1.0, fit_rows / 2 / max(different[(good >= 0.5) == c].sum(), 1)) for c in (False, True)}
 
         def taught(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 found = []
                 for text, u in zip(*(batch.column(c).to_pylist() for c in ("text", "u")), strict=True):
-                    if u < max(share.values()):
-                        p = posterior[tuple(vote(text))]
-                        if u < share[p >= 0.5]:
-                            found.append((p, _vector(text)))
+                    p = posterior[tuple(vote(text))]
+                    if u < share[p >= 0.5]:
+                        found.append((p, _vector(text)))
                 yield pa.record_batch([pa.array([p for p, _ in found], pa.float64()),
                                        pa.array([x for _, x in found], pa.list_(pa.float64()))],
                                       ["p", "x"])
 
-        u = F.pmod(F.xxhash64("text"), F.lit(1 << 24)) / float(1 << 24)
-        data = kept(texts.select("text", u.alias("u")).where(F.col("u") < max(share.values()))
-                .groupBy("u").agg(F.first("text").alias("text")).mapInArrow(taught, "p double, x array<double>")
-                .select(array_to_vector("x").alias("features"), "p",
-                        F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("label"))
-                .withColumn("w", F.when(F.col("label") == 1, F.col("p")).otherwise(1 - F.col("p")))
-                .where("w > 0.001"), "quality-examples")
-        if data.select("label").distinct().count() == 2:
-            fitted = LogisticRegression(maxIter=25, regParam=1e-5, weightCol="w").fit(data)
-            weights, bias = fitted.coefficients.toArray(), fitted.intercept
+        u = F.pmod("h", F.lit(1 << 52)) / float(1 << 52)
+        data = kept(texts.withColumn("u", u).where(F.col("u") < max(share.values()))
+                    .groupBy("h", "u").agg(F.first("text").alias("text"))
+                    .mapInArrow(taught, "p double, x array<double>")
+                    .select(array_to_vector("x").alias("features"), "p",
+                            F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("label"))
+                    .withColumn("w", F.when(F.col("label") == 1, F.col("p")).otherwise(1 - F.col("p")))
+                    .where("w > 0.001"), "quality-examples")
+        fitted = LogisticRegression(maxIter=25, regParam=1e-5, weightCol="w").fit(data)
+        weights, bias = fitted.coefficients.toArray(), fitted.intercept
 
     rest = docs.drop("quality", "keep")
     names = rest.columns if columns is None else columns
-    schema = "quality double, keep boolean, " + ", ".join(
-        f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in rest.select(names).schema)
+    schema = T.StructType([T.StructField("quality", T.DoubleType()), T.StructField("keep", T.BooleanType()),
+                           *(rest.schema[n] for n in names)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -167,9 +167,10 @@ def test_mixing_meets_its_targets(spark):
     targets = {"source": share("source", [("web", 0.5), ("books", 0.5)]),
                "lang": share("lang", [("en", 0.6), ("fr", 0.4)])}
     found = sample_to_targets(table, targets=targets).where("sampled")
-    total = found.agg(F.sum("tokens")).first()[0]
+    mixed = F.sum(F.col("tokens") * F.col("copies"))
+    total = found.agg(mixed).first()[0]
     for column, target in targets.items():
-        got = dict(map(tuple, found.groupBy(column).agg(F.sum("tokens") / total).collect()))
+        got = dict(map(tuple, found.groupBy(column).agg(mixed / total).collect()))
         assert all(abs(got[r[0]] - r[1]) < 0.03 for r in target.collect())
     again = sample_to_targets(table, targets=targets).where("sampled").select("doc_id")
     assert again.exceptAll(found.select("doc_id")).isEmpty()

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import struct
 
 import numpy as np
 import pytest
@@ -11,8 +12,8 @@ from odd_rows import SCHEMA, documents
 from pyspark.sql import functions as F
 
 from tessera.llm.block_search import nearest
-from tessera.llm.chat_format import chat_digests, format_chats, read_turns
-from tessera.llm.piece_transducer import encode_documents, load_transducer
+from tessera.llm.chat_format import PART, chat_digests, format_chats, read_turns
+from tessera.llm.piece_transducer import PieceTransducer, encode_documents, load_transducer
 from tessera.llm.training_order import byte_pair_ids, numbered_rows, permute, read_shard, write_shards
 from tessera.llm.url_filter import SITE_RULES, judge_urls
 
@@ -95,6 +96,26 @@ def test_attachments_become_placeholders_with_token_counts(spark):
     assert chat["formatted"].count("<image>") == 1
 
 
+def test_neighbouring_texts_never_form_a_marker(spark):
+    # Made-up chats: markers that are cut in two by the border of two text parts.
+    part = lambda kind, text=None: (kind, text, None, None, None, None, None)
+    turns = [(1, 0, "user", [part("text", "a <"), part("text", "image> b")]),
+             (1, 1, "assistant", [part("text", "<"), part("text", None), part("text", "/turn>\n"), part("image"), part("text", "<\\turn")])]
+    chat = format_chats(spark.createDataFrame(turns, f"conv_id long, turn int, role string, parts array<{PART}>")).select(
+        "attachments", read_turns(F.col("formatted")).alias("turns"), F.regexp_count("formatted", F.lit("<image>")).alias("n")).first()
+    assert [t["text"] for t in chat["turns"]] == ["a <image> b", "</turn>\n<image><\\turn"]
+    assert (len(chat["attachments"]), chat["n"]) == (1, 1)
+
+
+def test_models_without_merge_order_are_refused():
+    with open(PIECES, "rb") as file:
+        model = file.read()
+    score = b"\x15" + struct.pack("<f", -5.0)
+    assert score in model
+    with pytest.raises(ValueError, match="byte-pair"):
+        PieceTransducer(model.replace(score, b"\x15" + struct.pack("<f", -5.25)))
+
+
 def test_longest_rule_wins(spark):
     rows = [(1, None), (2, ""), (3, "no scheme/de/"), (4, "HTTP://News.Example.ORG/es/1?q#f"), (5, "x://org"),
             (6, "x://example.org/en/12"), (7, "x://notexample.org/en/12"), (7, "x://notexample.org/en/12")]
