@@ -75,7 +75,8 @@ def _wanted(requests: DataFrame, want: str, label: T.DataType) -> Column:
 
 def _run_of(bounds: list, below: bool):
     """Number of the run that holds the answer to a key; ``bounds`` are the first keys of all runs."""
-    ascending = np.array(bounds if below else bounds[::-1])
+    # Text stays Python strings: a fixed width would cut longer labels short.
+    ascending = np.array(bounds if below else bounds[::-1], object if isinstance(bounds[0], str) else None)
 
     @F.pandas_udf("long")
     def run(keys: pd.Series) -> pd.Series:

@@ -120,6 +120,21 @@ def test_text_labels_pad_and_backfill(spark, monkeypatch, rows):
         assert [got[i] for i in range(4)] == want
 
 
+def test_text_wants_longer_than_the_labels(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "ROWS_PER_BUCKET", 2)
+    wants = ["ca", "b", "bzzz", "é", "", "dd"]
+    for labels in (list("abcde"), list("edcba"), ["a", "b", "bz", "bzzzz", "d"]):
+        up = labels[0] < labels[-1]
+        axis = Axis("x", 5, spark.createDataFrame(list(enumerate(labels)), "_pos long, x string"), "str",
+                    order="asc" if up else "desc")
+        for method in ("pad", "backfill"):
+            got = {r["pick"]: r["_label"] for r in lookup.resolve_values(axis, wants, method).collect()}
+            below = (method == "pad") == up
+            assert [got[i] for i in range(len(wants))] == [
+                max((x for x in labels if x <= w), default=None) if below else min((x for x in labels if x >= w), default=None)
+                for w in wants]
+
+
 def test_requests_of_a_tiny_axis_spread_over_many_groups(spark, monkeypatch):
     monkeypatch.setattr(lookup, "ROWS_PER_BUCKET", 100)
     requests = spark.range(3000).select("id", (F.col("id") % 30).cast("double").alias("want"))
