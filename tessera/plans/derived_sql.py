@@ -45,3 +45,30 @@ SELECT request_id, want, (SELECT max(key) FROM k WHERE key <= want) AS pad,
        (SELECT min(key) FROM k WHERE key >= want) AS backfill
 FROM w
 """
+
+# A mark is the ten-minute bucket of the time moved by five minutes.
+ALIGNED_REPORTS_SQL = f"""
+WITH m AS (SELECT *, time_bucket(INTERVAL 10 MINUTE, time + INTERVAL 5 MINUTE) AS mark FROM ({STATION_STORE_CELLS_SQL}))
+SELECT mark AS time, station, level, time AS report_time, air_temperature, relative_humidity, air_pressure, wind_speed,
+       precipitation
+FROM m QUALIFY row_number() OVER (PARTITION BY mark, station, level ORDER BY abs(epoch_us(time) - epoch_us(mark)), time DESC) = 1
+"""
+
+TRAILING_WEEKS_SQL = f"""
+WITH c AS (SELECT time::DATE AS day, * FROM ({STATION_STORE_CELLS_SQL})),
+k AS (SELECT DISTINCT "time"::DATE AS goal FROM c)
+SELECT strftime(goal, '%Y-%m-%d') AS partition_key, station, level, count(DISTINCT day) AS days, count(*) AS reports,
+       avg(air_temperature) AS temperature_mean, sum(precipitation) AS precipitation_total
+FROM k JOIN c ON day BETWEEN goal - 6 AND goal GROUP BY ALL
+"""
+
+GRID_OVERVIEWS_SQL = GRID_CELLS_CTE + """
+, y AS (SELECT lat, row_number() OVER (ORDER BY lat DESC) - 1 AS i FROM (SELECT DISTINCT lat FROM g)),
+x AS (SELECT lon, row_number() OVER (ORDER BY lon) - 1 AS j FROM (SELECT DISTINCT lon FROM g)),
+n AS (SELECT greatest((SELECT count(*) FROM y), (SELECT count(*) FROM x)) AS size),
+k AS (SELECT k::INTEGER AS level, (1::BIGINT << k)::BIGINT AS step FROM range(1, 40) r(k), n WHERE k = 1 OR (1::BIGINT << (k - 1)) < size),
+b AS (SELECT level, step, time, i // step AS bi, j // step AS bj, avg(t2m) AS t2m, avg(tp::DOUBLE) AS tp
+      FROM g JOIN y USING (lat) JOIN x USING (lon) CROSS JOIN k GROUP BY ALL)
+SELECT level, time, y.lat, x.lon, t2m, tp FROM b JOIN y ON i = bi * step JOIN x ON j = bj * step
+WHERE t2m IS NOT NULL OR tp IS NOT NULL
+"""

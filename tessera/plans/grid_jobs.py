@@ -6,12 +6,13 @@ Every job takes the session and the folder of input tables, and returns a DataFr
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.cube import Cube, Variable, dense_cells, from_table, pos_col
-from tessera.functions.chunking import DEFAULT_BLOCK_SIZE_LIMIT
+from tessera.functions.chunking import DEFAULT_BLOCK_SIZE_LIMIT, chunk_counts
 from tessera.operators import lookup
 from tessera.operators.points import locate_points, select_points
 from tessera.operators.rechunk import balanced_layout, block_layout
@@ -319,6 +320,48 @@ def rechunk_balanced(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balanced_layout(cube, [DEFAULT_BLOCK_SIZE_LIMIT, 1_000_000])
 
 
+def chunk_report(spark: SparkSession, path: str) -> DataFrame:
+    """Per data variable of a store: the chunk lengths it records, how many chunks its chunk grid
+    has, and the non-missing values read back."""
+    cube, cells = read_cube(spark, path), {}
+    for table in cube.tables.values():
+        cells |= table.agg(*(F.count(v).alias(v) for v in cube.variables if v in table.columns)).first().asDict()
+    rows = [(r["variable"], r["chunks"], math.prod(chunk_counts(r["shape"], r["chunks"])), cells[r["variable"]])
+            for r in store_summary(path)]
+    return spark.createDataFrame(rows, "variable string, chunks array<bigint>, n_chunks bigint, cells bigint")
+
+
+def rewrite_for_time_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the grid store so that a place's whole time series is one chunk of about 100 kB."""
+    path = run_dir(spark, "grid_series")
+    write_cube(_grid(spark, tables_dir), path, chunks={"time": -1, "lat": "auto", "lon": "auto"}, block_size_limit=100_000)
+    return chunk_report(spark, path)
+
+
+def rechunk_grid_balanced_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the grid in balanced chunks under 4 MB: the lengths chosen beside those that the store records."""
+    path, limit = run_dir(spark, "grid_balanced"), 4_000_000
+    cube = stores.grid_cube(spark, tables_dir)
+    write_cube(cube, path, mode="w", block_size_limit=limit)
+    chosen = balanced_layout(cube, [limit]).select("variable", F.col("chunks").alias("chosen"))
+    return chosen.join(chunk_report(spark, path), "variable").select(
+        "variable", "chosen", F.col("chunks").alias("stored"), "n_chunks", "cells")
+
+
+def scan_store_time_pruned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read 16 January to 15 February from a store in chunks of 31 time labels. The read's own log
+    tells how many chunks of each variable it opened."""
+    run = run_dir(spark, "grid_month")
+    write_cube(stores.grid_cube(spark, tables_dir), f"{run}/store", chunks={"time": 31})
+    month = read_cube(spark, f"{run}/store", indexers={"time": slice("2024-01-16", "2024-02-15")}, read_log=f"{run}/reads")
+    cells = month.to_df().agg(*(F.count(v).alias(v) for v in ds.GRID_VARS)).first()
+    opened = dict(map(tuple, spark.read.schema("variable string, chunk array<bigint>").json(f"{run}/reads").distinct()
+                      .groupBy("variable").count().collect()))
+    rows = [(r["variable"], math.prod(chunk_counts(r["shape"], r["chunks"])), opened.get(r["variable"], 0), cells[r["variable"]])
+            for r in store_summary(f"{run}/store")]
+    return spark.createDataFrame(rows, "variable string, n_chunks bigint, opened bigint, cells bigint")
+
+
 # -- grid holes ------------------------------------------------------------------------------
 
 def fill_grid_holes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -278,3 +278,13 @@ GUARDED_WRITE_SQL = GRID_CELLS_CTE + """
 SELECT 'Surface grid' AS contract, true AS success, true AS written, count(*) AS cells
 FROM stored
 """
+
+# Chunks of 31 time labels and one chunk over all places; the axis ends before the month does.
+GRID_MONTH_READ_SQL = GRID_CELLS_CTE + """
+, t AS (SELECT time, (row_number() OVER (ORDER BY time) - 1) // 31 AS chunk, time >= TIMESTAMP '2024-01-16' AND time < TIMESTAMP '2024-02-16' AS wanted
+        FROM (SELECT DISTINCT time FROM g)),
+v AS (SELECT time, unnest(['t2m', 'tp', 'snow_age']) AS variable, unnest([t2m IS NOT NULL, tp IS NOT NULL, snow_age IS NOT NULL]) AS there FROM g)
+SELECT variable, (SELECT count(DISTINCT chunk) FROM t) AS n_chunks, (SELECT count(DISTINCT chunk) FROM t WHERE wanted) AS opened,
+       count(*) FILTER (there AND wanted) AS cells
+FROM v JOIN t USING (time) GROUP BY variable
+"""

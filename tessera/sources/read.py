@@ -11,7 +11,9 @@ built-in Column expressions on the scan's output.
 
 from __future__ import annotations
 
+import json
 import math
+import uuid
 from collections import OrderedDict
 
 import numpy as np
@@ -86,20 +88,23 @@ def _arrow_type(dtype: str) -> pa.DataType:
 
 
 def _block_reader(fs, node: str, dims: tuple[str, ...], shape: tuple[int, ...],
-                  block: tuple[int, ...], specs: list[dict], emit_all: bool):
+                  block: tuple[int, ...], specs: list[dict], emit_all: bool, log: tuple | None = None):
     """mapInArrow function: block ids in, cell rows out. ``fs`` is the store's file
-    system, pickled to the executors with the function."""
+    system, pickled to the executors with the function. With ``log``, a file system and a folder,
+    each task leaves a file there that names the chunks it asked for."""
     n_blocks = [max(1, math.ceil(s / b)) for s, b in zip(shape, block)]
 
     def run(batches):
         cache: dict[str, OrderedDict] = {s["name"]: OrderedDict() for s in specs}
         files = {s["name"]: manifest.Chunks(fs, node, s["name"], s["meta"]) for s in specs}
+        asked = set()
 
         def chunk(spec, index):
             held = cache[spec["name"]]
             if index in held:
                 held.move_to_end(index)
                 return held[index]
+            asked.add((spec["name"], index))
             held[index] = arr = files[spec["name"]].read(index)
             if len(held) > 2:
                 held.popitem(last=False)
@@ -161,6 +166,9 @@ def _block_reader(fs, node: str, dims: tuple[str, ...], shape: tuple[int, ...],
                             cols[spec["name"]] = pa.array(vals, _arrow_type(spec["dtype"]),
                                                           mask=mask)
                     yield pa.RecordBatch.from_pydict(cols)
+        if log and asked:
+            lines = "".join(json.dumps({"variable": name, "chunk": index}) + "\n" for name, index in sorted(asked))
+            storage.write_bytes(log[0], storage.join(log[1], f"{uuid.uuid4().hex}.json"), lines.encode())
 
     return run
 
@@ -196,7 +204,7 @@ def _tasks(spark: SparkSession, size: int) -> int:
 def scan_arrays(spark: SparkSession, fs, node: str, dims: tuple[str, ...],
                 metas: dict[str, dict], *, block: tuple[int, ...] | None = None,
                 allowed: dict[str, list[int]] | None = None,
-                emit_all: bool = False) -> DataFrame:
+                emit_all: bool = False, log: tuple | None = None) -> DataFrame:
     """Cells of arrays that share ``dims``: ``_p_<dim>`` columns and the raw stored values
     (missing as NULL), one task per group of whole read blocks."""
     names = list(metas)
@@ -234,7 +242,7 @@ def scan_arrays(spark: SparkSession, fs, node: str, dims: tuple[str, ...],
             ids = ids.repartitionByRange(max(1, min(selected, parallelism)), "id") \
                 .sortWithinPartitions("id")
     ship(spark)
-    reader = _block_reader(fs, node, dims, shape, block, specs, emit_all)
+    reader = _block_reader(fs, node, dims, shape, block, specs, emit_all, log)
     return ids.mapInArrow(reader, schema)
 
 
@@ -324,15 +332,21 @@ def _allowed_blocks(selections, block_of: dict[str, int]) -> dict[str, list[int]
 
 def read_cube(spark: SparkSession, path: str, *, group: str | None = None,
               variables: list[str] | None = None, chunks: dict[str, int] | None = None,
-              indexers: dict | None = None, method: str | None = None) -> Cube:
+              indexers: dict | None = None, method: str | None = None, read_log: str | None = None) -> Cube:
     """Open the store at ``path`` (or its ``group``) as a cube; the schema, dimensions and
     attributes come from the store's metadata.
 
     ``indexers`` and ``method`` select at load time (see :func:`tessera.operators.select.sel`);
     only the read blocks that hold selected positions are read. ``chunks`` sets the read
     block length per dimension (``-1`` whole); values never depend on it.
+
+    ``read_log`` names a folder for JSON lines of ``variable`` and ``chunk``: the chunks of data
+    variables that tasks asked the store for. A task that runs twice names its chunks twice.
     """
     fs, root = storage.resolve(path)
+    log = storage.resolve(read_log) if read_log else None
+    if log:  # so that the folder is there even if no chunk is read
+        storage.write_bytes(log[0], storage.join(log[1], "start.json"), b"")
     node = storage.join(root, group) if group else root
     if group and not manifest.is_present(fs, root, group):
         raise FileNotFoundError(f"no group {group!r} in {root}")
@@ -410,7 +424,7 @@ def read_cube(spark: SparkSession, path: str, *, group: str | None = None,
         block_len = {d: (block[i] if block else min(zf.chunk_shape(m)[i] for m in metas.values()))
                      for i, d in enumerate(key)}
         allowed = _allowed_blocks([s for s in selections if s.dim in key], block_len)
-        raw = scan_arrays(spark, fs, node, key, metas, block=block, allowed=allowed)
+        raw = scan_arrays(spark, fs, node, key, metas, block=block, allowed=allowed, log=log)
         cols = [F.col(pos_col(d)) for d in key]
         for name, meta in metas.items():
             col, dtype = decode_column(name, meta)

@@ -72,6 +72,7 @@ JOBS = [
     (grid_jobs.decode_time, G.GRID_TIME_DECODED_SQL),
     (grid_jobs.drop_encoding, G.GRID_STORED_TYPES_SQL),
     (grid_jobs.store_metadata_summary, G.GRID_SHAPE_SUMMARY_SQL),
+    (grid_jobs.scan_store_time_pruned, G.GRID_MONTH_READ_SQL),
     (grid_jobs.rechunk_explicit, G.GRID_BLOCK_LAYOUT_SQL),
     (grid_jobs.extract_grid_at_stations, G.GRID_AT_STATIONS_SQL),
     (grid_jobs.grid_values_at_requests, G.GRID_REQUEST_ANSWERS_SQL),
@@ -175,3 +176,16 @@ def test_balanced_layouts(spark):
     for r in station:
         item = 4 if r["variable"] == "wind_speed" else 8
         assert math.prod(r["chunks"]) * item <= r["limit"] or max(r["chunks"]) == 1
+
+
+def test_layouts_chosen_are_those_stored(spark):
+    folder = tables_dir("sf0.001")
+    cells = spark.read.parquet(f"{folder}/grid_cells.parquet").count()
+    for row in grid_jobs.rechunk_grid_balanced_write(spark, folder).collect():
+        assert row["chosen"] == row["stored"] and 0 < row["cells"] <= cells
+    times, lats, lons = grid_jobs._grid(spark, folder).sizes.values()
+    for row in grid_jobs.rewrite_for_time_series(spark, folder).collect():
+        time, lat, lon = row["chunks"]
+        item = {"t2m": 8, "tp": 4, "snow_age": 2}[row["variable"]]
+        assert time == times and (time * lat * lon * item <= 100_000 or lat == lon == 1)
+        assert row["n_chunks"] == -(-lats // lat) * -(-lons // lon)
