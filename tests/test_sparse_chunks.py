@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tessera.cube import from_table
 from tessera.sources import manifest, storage
 from tessera.sources.point_read import read_points
-from tessera.sources.read import node_metadata, read_cube
+from tessera.sources.read import _scan, node_metadata, read_cube
 from tessera.sources.write import modify_cells, pack_by_chunk, write_cube
 
 SIDE = 1000
@@ -61,3 +61,13 @@ def test_cells_of_a_chunk_travel_in_one_row(spark):
     packed = pack_by_chunk(cells, ["_c_t"]).collect()
     assert {r["_c_t"]: sorted(r["_o"]) for r in packed} == {c: list(range(c, 30_000, 3)) for c in range(3)}
     assert len(packed) == 3
+
+
+def test_large_scans_are_not_broadcast(spark):
+    """A scan starts from a few block ids, so Spark takes it for small."""
+    ids, cells = spark.range(3), spark.range(1000).withColumnRenamed("id", "_p_t")
+    schema = cells.schema
+    for size, copied in ((1 << 20, True), (1 << 30, False)):
+        scan = _scan(ids, lambda batches: batches, schema, size)
+        plan = cells.join(scan, "_p_t", "left")._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan) == copied
