@@ -10,7 +10,7 @@ lists: single shingles of common words are in every other text, runs of them are
 * Lists whose sets are then all connected are done, however long. In the others, one member
   of each component is compared with one of the largest component.
 * What is left are sets that are near a group but not in it. They are compared with the whole
-  list, in blocks of bounded size.
+  list or group, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -137,32 +137,34 @@ def _confirm(similarity: float):
     return run
 
 
-def _compare_blocks(least: float, sure: tuple[float, float]):
-    """Pairs of a stranger and another set of its tile whose sketches allow for a link. Where a
-    link is beyond doubt, one for each component is enough."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs: list[tuple[int, int]] = []
-            for row in batch.column("sets").to_pylist():
-                ids = np.array([s["set_id"] for s in row])
-                labels = np.array([s["label"] for s in row])
-                sketches = [np.array(s["sketch"], np.int32).view(np.uint32) for s in row]
-                sizes = np.array([len(s) for s in sketches])
-                odd = np.flatnonzero([s["stranger"] for s in row])
-                # A sketch knows all members of its set up to here.
-                known = np.array([np.iinfo(np.uint32).max if len(s) < KEEP else s[-1] for s in sketches], np.uint32)
-                shared = _common([sketches[i] for i in odd], sketches)
-                others = np.stack([np.searchsorted(s, known[odd], "right") for s in sketches], 1)
-                for i, both, below in zip(odd, shared, others, strict=True):
-                    union = np.searchsorted(sketches[i], known, "right") + below - both
-                    alike = np.where(labels == labels[i], 0, both / np.maximum(union, 1))
-                    exact = (sizes < KEEP) & (sizes[i] < KEEP)
-                    clear = np.where(exact, alike >= sure[0] - 1e-6, alike >= sure[1])
-                    _, one = np.unique(np.where(clear, labels, labels[i]), return_index=True)
-                    hit = (alike >= least) & ~clear & ~exact
-                    hit[one] |= clear[one]
-                    pairs += [(min(ids[i], o), max(ids[i], o)) for o in ids[hit]]
-            yield pa.record_batch([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+def _compare_blocks(similarity: float):
+    """Links between the strangers of a tile and its other components, one for each stranger and
+    component. Sketches rule out most pairs, and full sets decide the others on the spot: a group
+    may hold as many doubtful pairs as it has sets, squared."""
+    percent, least = round(similarity * 100), similarity - _doubt(similarity)
+
+    def run(tile: pa.Table) -> pa.Table:
+        ids, labels = (tile.column(name).to_numpy() for name in ("set_id", "label"))
+        sets = [np.frombuffer(m.as_buffer(), np.uint64) for m in tile.column("members")]
+        odd = np.flatnonzero(tile.column("stranger").to_numpy())
+        sketches = [(s[:KEEP] >> np.uint64(32)).astype(np.uint32) for s in sets]
+        # A sketch knows all members of its set up to here.
+        known = np.array([np.iinfo(np.uint32).max if len(s) < KEEP else s[-1] for s in sketches], np.uint32)
+        both = _common([sketches[i] for i in odd], sketches)
+        union = (np.array([np.searchsorted(sketches[i], known, "right") for i in odd]).reshape(both.shape)
+                 + np.array([np.searchsorted(s, known[odd], "right") for s in sketches]).T - both)
+        maybe = (both >= least * union - 1e-6) & (labels[odd][:, None] != labels)
+        rows, peers = np.flatnonzero(maybe.any(1)), np.flatnonzero(maybe.any(0))
+        pairs = np.empty((0, 2), np.int64)
+        if len(rows):
+            both = _common([sets[i] for i in odd[rows]], [sets[j] for j in peers])
+            sizes = np.array([len(s) for s in sets])
+            linked = maybe[np.ix_(rows, peers)] & (
+                100 * both >= percent * (sizes[odd[rows]][:, None] + sizes[peers] - both))
+            i, j = np.nonzero(linked)
+            _, one = np.unique(np.stack([i, labels[peers[j]]]), axis=1, return_index=True)
+            pairs = np.sort(np.stack([ids[odd[rows[i[one]]]], ids[peers[j[one]]]], 1), 1)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
     return run
 
 
@@ -177,14 +179,29 @@ def _open_lists(lists: DataFrame, labels: DataFrame) -> DataFrame:
     return parts.join(mains, "key")
 
 
-def _left_apart(lists: DataFrame, labels: DataFrame, sets: DataFrame, similarity: float, size: int) -> DataFrame:
-    """Pairs that may be similar and lie in different components of ``labels``, out of all lists
-    that hold such pairs."""
+def _pools(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """``pool, set_id, label, stranger``: sets to compare, the strangers of a pool with all others of it.
+
+    A pool is a list whose sets lie in several components, or all such lists with the same largest
+    component, if that takes fewer comparisons: near copies meet in dozens of lists.
+    """
     named = lists.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    open_lists = _open_lists(lists, labels).select("key", "main").distinct()
-    at = kept(named.join(open_lists, "key").withColumn("stranger", F.col("label") != F.col("main")), "open-lists")
-    counts = at.groupBy("key").agg(F.ceil(F.count_if("stranger") / size).cast("int").alias("odd"),
-                                   F.ceil(F.count_if(~F.col("stranger")) / size).cast("int").alias("even"))
+    mains = kept(_open_lists(lists, labels).select("key", "main").distinct(), "open-keys")
+    at = kept(named.join(mains, "key").withColumn("stranger", F.col("label") != F.col("main")), "open-lists")
+    work = (F.count_if("stranger") * F.count("*")).alias("work")
+    apart = at.groupBy("main", "key").agg(work).groupBy("main").agg(F.sum("work").alias("apart"))
+    merged = at.select("main", "set_id", "stranger").distinct().groupBy("main").agg(work)
+    joined = apart.join(merged, "main").select("main", (F.col("work") <= F.col("apart")).alias("joined"))
+    # By list, as one component may be the largest of most lists.
+    pools = mains.join(joined, "main").select(
+        "key", F.when(F.col("joined"), F.xxhash64("main")).otherwise(F.col("key")).alias("pool"))
+    return at.join(pools, "key").select("pool", "set_id", "label", "stranger").distinct()
+
+
+def _left_apart(pools: DataFrame, members: DataFrame, similarity: float, size: int) -> DataFrame:
+    """Links that connect the components whose sets share a pool."""
+    counts = pools.groupBy("pool").agg(F.ceil(F.count_if("stranger") / size).cast("int").alias("odd"),
+                                       F.ceil(F.count_if(~F.col("stranger")) / size).cast("int").alias("even"))
     spot = F.xxhash64("set_id", F.lit(5))
     # Tiles (i, j): strangers of block i against strangers of block j >= i, or the others of block j.
     block = F.when(F.col("stranger"), F.pmod(spot, F.col("odd"))).otherwise(
@@ -194,18 +211,10 @@ def _left_apart(lists: DataFrame, labels: DataFrame, sets: DataFrame, similarity
         lambda j: F.struct(F.least("block", j).alias("i"), F.greatest("block", j).alias("j")))
     ).otherwise(F.transform(F.sequence(F.lit(0), F.col("odd") - 1),
                             lambda i: F.struct(i.alias("i"), F.col("block").alias("j"))))
-    tiles = (at.join(counts, "key").withColumn("block", block)
-             .select("key", F.explode(partners).alias("t"), "set_id", "label", "stranger")
-             .groupBy("key", "t.i", "t.j").agg(F.array_sort(F.collect_list(
-                 F.struct("set_id", "label", "stranger"))).alias("m"))
-             # Lists of the same sets are compared once.
-             .select("m").distinct().select(F.xxhash64("m").alias("tile"), F.explode("m").alias("m"))
-             .select("tile", "m.*"))
-    doubt = _doubt(similarity)
-    return (tiles.join(sets.select("set_id", "sketch"), "set_id")
-            .groupBy("tile").agg(F.collect_list(F.struct("set_id", "label", "stranger", "sketch")).alias("sets"))
-            .select("sets").mapInArrow(_compare_blocks(similarity - doubt, (similarity, similarity + doubt)),
-                                       "a long, b long").distinct())
+    tiles = (pools.join(counts, "pool").withColumn("block", block)
+             .select("pool", F.explode(partners).alias("t"), "set_id", "label", "stranger"))
+    return (tiles.join(members, "set_id").select("pool", "t.i", "t.j", "set_id", "label", "stranger", "members")
+            .groupBy("pool", "i", "j").applyInArrow(_compare_blocks(similarity), "a long, b long").distinct())
 
 
 def near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, block: int = 512) -> DataFrame:
@@ -238,14 +247,16 @@ def near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, block:
         return found.join(one, "a").join(two, "b").where(_estimate(
             F.col("sketch_a"), F.col("sketch_b")) >= similarity - _doubt(similarity)).select("a", "b")
 
-    def confirmed(found: DataFrame) -> DataFrame:
-        found = kept(found, "likely-pairs")
-        ends = found.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(
-            sets.select("set_id", F.col("first_doc").alias("doc_id")), "set_id")
+    def members(ids: DataFrame) -> DataFrame:
+        ends = ids.distinct().join(sets.select("set_id", F.col("first_doc").alias("doc_id")), "set_id")
         wanted = kept(ends.where("doc_id is not null"), "wanted-sets")
         # One document stands for all with the same set.
         texts = _likely_in(rows, wanted, "doc_id").join(wanted, "doc_id")
-        full = texts.select("set_id", "text").mapInArrow(_members(width), "set_id long, members binary")
+        return texts.select("set_id", "text").mapInArrow(_members(width), "set_id long, members binary")
+
+    def confirmed(found: DataFrame) -> DataFrame:
+        found = kept(found, "likely-pairs")
+        full = members(found.select(F.explode(F.array("a", "b")).alias("set_id")))
         ends = [full.select(F.col("set_id").alias(end), F.col("members").alias(name))
                 for end, name in (("a", "one"), ("b", "two"))]
         return kept(found.join(ends[0], "a").join(ends[1], "b").select("a", "b", "one", "two")
@@ -259,7 +270,8 @@ def near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8, block:
     meetings = _open_lists(lists, connected(links)).where("label <> main").select(
         F.least("own", "hub").alias("a"), F.greatest("own", "hub").alias("b")).distinct()
     links = links.unionByName(confirmed(likely(meetings)))
-    links = links.unionByName(confirmed(_left_apart(lists, connected(links), sets, similarity, block)))
+    pools = kept(_pools(lists, connected(links)), "pools")
+    links = links.unionByName(kept(_left_apart(pools, members(pools.select("set_id")), similarity, block), "links"))
     labels = connected(links)
     named = sets.select("set_id", "first_doc").join(labels, "set_id", "left").withColumn(
         "label", F.coalesce("label", "set_id"))

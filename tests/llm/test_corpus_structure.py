@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 import pytest
 from odd_rows import SCHEMA, documents, prose
 
+from tessera.llm import bottom_sketches
 from tessera.llm.bottom_sketches import near_copies, run_lengths
+from tessera.llm.kept import kept
 from tessera.llm.phrase_graph import collocations
 from tessera.llm.prefix_trie import conversation_trie, gather_turns
 
@@ -62,6 +64,29 @@ def test_near_copies_equal_brute_force(spark, width):
     assert {tuple(r) for r in got} == linked_components(rows, width)
 
 
+def test_near_copies_list_no_pairs_of_doubtful_sets(spark, monkeypatch):
+    """Copies of one text whose edits keep each just below the threshold to most others."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(240):
+        copy = [f"b{k}" for k in range(150)]
+        for at in rng.sample(range(150), 5):
+            copy[at] = f"own{i}x{at}"
+        rows.append((i, " ".join(copy)))
+    pairs = []
+
+    def counted(frame, name):
+        table = kept(frame, name)
+        if table.columns == ["a", "b"]:
+            pairs.append(table.count())
+        return table
+
+    monkeypatch.setattr(bottom_sketches, "kept", counted)
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 2, block=64).collect()
+    assert {tuple(r) for r in got} == linked_components(rows, 2)
+    assert max(pairs) < 20 * len(rows)
+
+
 def test_near_copies_of_odd_tables(spark):
     rows = documents(20)
     got = near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
