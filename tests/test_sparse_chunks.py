@@ -1,5 +1,6 @@
 """Mostly empty grids: chunks list the few cells that hold a value."""
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +8,7 @@ from tessera.cube import from_table
 from tessera.sources import manifest, storage
 from tessera.sources.point_read import read_points
 from tessera.sources.read import _scan, node_metadata, read_cube
-from tessera.sources.write import modify_cells, pack_by_chunk, write_cube
+from tessera.sources.write import _expand, modify_cells, pack_by_chunk, write_cube
 
 SIDE = 1000
 
@@ -63,6 +64,17 @@ def test_cells_of_a_chunk_travel_in_one_row(spark):
     assert len(packed) == 3
 
 
+def test_squeezed_cells_take_a_fraction_and_come_back(spark):
+    cells = spark.range(0, 30_000, 1, 1).select((F.col("id") % 3).alias("_c_t"), F.col("id").alias("_o"), F.when(
+        F.col("id") % 5 > 0, F.concat(F.lit("n"), F.col("id") % 7)).alias("name"))
+    packed = pack_by_chunk(cells, ["_c_t"], squeeze=True).toArrow()
+    assert packed.num_rows == 3
+    assert packed.column("cells").nbytes < 30_000 * 8 / 2
+    table = _expand(packed.column("cells"))
+    assert sorted(zip(*(pc.list_flatten(table.column(n)).to_pylist() for n in ("_o", "name")), strict=True)) == [
+        (i, f"n{i % 7}" if i % 5 else None) for i in range(30_000)]
+
+
 def test_large_scans_are_not_broadcast(spark):
     """A scan starts from a few block ids, so Spark takes it for small."""
     ids, cells = spark.range(3), spark.range(1000).withColumnRenamed("id", "_p_t")
