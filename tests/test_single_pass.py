@@ -4,10 +4,32 @@ import datetime as dt
 
 from tessera.cube import from_table
 from tessera.plans import datasets as ds
+from tessera.sources.partitions import KEY, read_partitions, write_partitions
 from tessera.sources.read import read_cube
 from tessera.sources.write import write_cube
 
 
+def _counted(frame):
+    """``frame``, and a counter of the rows that tasks made for it."""
+    seen = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), seen
+
+
+def test_partitions_are_written_from_one_pass_over_the_cells(spark, scratch):
+    cells = spark.createDataFrame([(f"d{i % 3}", i, i % 5, float(i), i) for i in range(60)],
+                                  f"{KEY} string, x long, y long, a double, b int")
+    counted, seen = _counted(cells)
+    write_partitions(counted, f"{scratch}/parts", ["x", "y"], ["a", "b"])
+    assert seen.value == 60
+    assert sorted(map(tuple, read_partitions(spark, f"{scratch}/parts").select(cells.columns).collect())) == sorted(map(tuple, cells.collect()))
+
+
 def test_latest_reports_of_a_task_are_close_in_time(spark):
     start = dt.datetime(2024, 1, 1)
     early, late = start + dt.timedelta(days=40), start + dt.timedelta(days=50)
