@@ -2,8 +2,12 @@
 
 import datetime as dt
 
+import pytest
+
+from sample_tables import tables_dir
 from tessera.cube import from_table
 from tessera.plans import datasets as ds
+from tessera.plans import station_jobs
 from tessera.sources.partitions import KEY, read_partitions, write_partitions
 from tessera.sources.read import read_cube
 from tessera.sources.write import write_cube
@@ -30,6 +34,27 @@ def test_partitions_are_written_from_one_pass_over_the_cells(spark, scratch):
     assert sorted(map(tuple, read_partitions(spark, f"{scratch}/parts").select(cells.columns).collect())) == sorted(map(tuple, cells.collect()))
 
 
+@pytest.mark.parametrize("job", [station_jobs.extend_station_store])
+def test_latest_reports_are_chosen_once(spark, monkeypatch, job):
+    counters, read = [], ds.read_table
+
+    def counting(session, folder, name):
+        frame = read(session, folder, name)
+        if name != "observations":
+            return frame
+        frame, seen = _counted(frame)
+        counters.append((seen, frame.count()))
+        return frame
+
+    choose, chosen = ds.latest_per_cell, []
+    monkeypatch.setattr(ds, "read_table", counting)
+    monkeypatch.setattr(ds, "latest_per_cell", lambda feed: chosen.append(feed) or choose(feed))
+    job(spark, tables_dir()).collect()
+    # One pass finds the bounds of the ranges, another deals the reports by them.
+    assert sum(seen.value - rows for seen, rows in counters) <= 2 * counters[0][1]
+    assert len(chosen) == 1
+
+
 def test_latest_reports_of_a_task_are_close_in_time(spark):
     start = dt.datetime(2024, 1, 1)
     early, late = start + dt.timedelta(days=40), start + dt.timedelta(days=50)
