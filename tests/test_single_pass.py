@@ -34,7 +34,7 @@ def test_partitions_are_written_from_one_pass_over_the_cells(spark, scratch):
     assert sorted(map(tuple, read_partitions(spark, f"{scratch}/parts").select(cells.columns).collect())) == sorted(map(tuple, cells.collect()))
 
 
-@pytest.mark.parametrize("job", [station_jobs.extend_station_store])
+@pytest.mark.parametrize("job", [station_jobs.extend_station_store, station_jobs.add_qc_variable])
 def test_latest_reports_are_chosen_once(spark, monkeypatch, job):
     counters, read = [], ds.read_table
 
